@@ -58,9 +58,14 @@ def commitments(records: DataFrame, plants=None, start_day=None, end_day=None) -
     afterwards because plant and hour are part of the de-duplication key,
     while shuffling only the messages that matter.
     """
+    return commitments_from_messages(parse_messages(records).where(F.col("reason").isNull()), plants,
+                                     start_day, end_day)
+
+
+def commitments_from_messages(usable: DataFrame, plants=None, start_day=None, end_day=None) -> DataFrame:
+    """De-duplicate already parsed, usable messages (see ``commitments``)."""
     from vatio.operators.portfolio import filter_portfolio
 
-    usable = parse_messages(records).where(F.col("reason").isNull())
     if plants is not None:
         usable = filter_portfolio(usable, plants)
     if start_day is not None:
