@@ -1,0 +1,99 @@
+"""Per plant-day state of the latest commitment per (unit, hour), for ``applyInPandasWithState``.
+
+The state of one (plant, day) holds, for each (unit, hour), the counted
+message's receive time, offset and kWh, as compact JSON. A plant-day has at
+most one entry per unit and hour, so state stays bounded however many
+messages or replays arrive.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import types as T
+
+STATE = T.StructType([T.StructField("entries", T.StringType()), T.StructField("alerted", T.BooleanType())])
+
+TOTALS = T.StructType([
+    T.StructField("plant", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("commitment_kwh", T.DoubleType()),
+    T.StructField("messages", T.LongType()),
+])
+
+ALERTS = T.StructType([
+    T.StructField("plant", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("alert_offset", T.LongType()),
+    T.StructField("committed_kwh", T.DoubleType()),
+    T.StructField("capacity_kwh", T.DoubleType()),
+])
+
+
+def _load(state) -> tuple[dict, bool]:
+    if state.exists:
+        entries, alerted = state.get
+        return json.loads(entries), bool(alerted)
+    return {}, False
+
+
+def _slot(unit, hour) -> str:
+    return ("" if unit is None or (isinstance(unit, float) and pd.isna(unit)) else "u:" + str(unit)) + "|" + str(hour)
+
+
+def _total(entries: dict) -> float:
+    return float(sum(v[2] for v in entries.values() if v[2] is not None))
+
+
+def _kwh(v):
+    return None if v is None or pd.isna(v) else float(v)
+
+
+def latest_totals(key, batches, state):
+    """Replace entries by later messages (latest receive time, ties larger offset); emit the new totals."""
+    entries, alerted = _load(state)
+    changed = False
+    for pdf in batches:
+        for unit, hour, received, offset, kwh in zip(pdf["unit"], pdf["hour"], pdf["received_at"],
+                                                     pdf["msg_offset"], pdf["kwh"]):
+            slot = _slot(unit, pd.Timestamp(hour).value)
+            cand = [int(pd.Timestamp(received).value), int(offset), _kwh(kwh)]
+            cur = entries.get(slot)
+            if cur is None or (cand[0], cand[1]) > (cur[0], cur[1]):
+                entries[slot] = cand
+                changed = True
+    if changed:
+        state.update((json.dumps(entries, separators=(",", ":")), alerted))
+        plant, day = key
+        yield pd.DataFrame({"plant": [plant], "day": [day], "commitment_kwh": [_total(entries)],
+                            "messages": [len(entries)]})
+
+
+def first_shortfall(key, batches, state):
+    """Replay messages in offset order; alert once when the running total first exceeds capacity."""
+    entries, alerted = _load(state)
+    frames = [pdf for pdf in batches]
+    if not frames:
+        return
+    pdf = pd.concat(frames).sort_values("msg_offset", kind="stable")
+    out = None
+    total = _total(entries)
+    for unit, hour, received, offset, kwh, capacity in zip(pdf["unit"], pdf["hour"], pdf["received_at"],
+                                                           pdf["msg_offset"], pdf["kwh"], pdf["capacity_kwh"]):
+        slot = _slot(unit, pd.Timestamp(hour).value)
+        rec = int(pd.Timestamp(received).value)
+        cur = entries.get(slot)
+        if cur is not None and rec < cur[0]:
+            continue
+        new_kwh = _kwh(kwh)
+        total += (new_kwh or 0.0) - ((cur[2] or 0.0) if cur is not None else 0.0)
+        entries[slot] = [rec, int(offset), new_kwh]
+        if not alerted and total > float(capacity):
+            alerted = True
+            plant, day = key
+            out = pd.DataFrame({"plant": [plant], "day": [day], "alert_offset": [int(offset)],
+                                "committed_kwh": [total], "capacity_kwh": [float(capacity)]})
+    state.update((json.dumps(entries, separators=(",", ":")), alerted))
+    if out is not None:
+        yield out
