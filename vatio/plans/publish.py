@@ -85,6 +85,7 @@ def write_single_csv(spark: SparkSession, rep: DataFrame, directory: str, name:
     csv_sink.write_report_csv(observed, staging, single_file=True)
     part = files.single_part_file(spark, staging, ".csv")
     files.replace_file(spark, part, f"{directory}/{name}")
+    files.remove_own(spark, staging)
     return int(obs.get["rows"])
 
 

@@ -184,6 +184,34 @@ FROM (SELECT DISTINCT plant_code, portfolio_id FROM portfolio_members
 GROUP BY plant_code HAVING count(*) >= 2
 """
 
+def position_report_sql(portfolio: str = "PF001", start_day: str = "2024-07-09", end_day: str = "2024-07-20") -> str:
+    """The report over a view ``readings`` of decoded capacity readings and the landed feeds."""
+    return f"""
+WITH prices AS ({PRICE_RECORDS_SQL}),
+commitments AS ({COMMITMENTS_SQL}),
+plants AS (SELECT DISTINCT plant_code AS plant FROM portfolio_members
+           WHERE portfolio_id = '{portfolio}' AND plant_code IS NOT NULL),
+cap AS (
+  SELECT plant, CAST(ts AS DATE) AS day, coalesce(sum(kwh), 0.0) AS capacity_kwh FROM readings
+  WHERE plant IN (SELECT plant FROM plants) AND ts IS NOT NULL GROUP BY 1, 2),
+com AS (
+  SELECT plant, day, coalesce(sum(kwh), 0.0) AS commitment_kwh FROM commitments
+  WHERE plant IN (SELECT plant FROM plants) AND day BETWEEN DATE '{start_day}' AND DATE '{end_day}'
+  GROUP BY 1, 2),
+p AS (SELECT ts, price FROM prices WHERE variable = 'PPBOGReal' AND version = 'TXR'
+      AND query_day BETWEEN DATE '{start_day}' AND DATE '{end_day}'),
+valued AS (
+  SELECT plant, day, capacity_kwh, commitment_kwh, capacity_kwh - commitment_kwh AS net_kwh, price,
+         (capacity_kwh - commitment_kwh) * price / 1000000 AS amount
+  FROM cap LEFT JOIN com USING (plant, day) LEFT JOIN p ON CAST(day AS TIMESTAMP) = p.ts)
+SELECT plant, day, capacity_kwh, commitment_kwh, net_kwh,
+       round_even(price * 100, 0) / 100 + 0.0 AS price,
+       round_even(amount * 100, 0) / 100 + 0.0 AS amount_mcop,
+       CASE WHEN amount < 0 THEN 'Compra' ELSE 'Vender' END AS operation
+FROM valued
+"""
+
+
 ALL = {
     "price_feed_ingest": PRICE_RECORDS_SQL,
     "streaming_price_ingest": PRICE_RECORDS_SQL,

@@ -64,3 +64,10 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
         fs.delete(d, False)
     if not fs.rename(s, d):
         raise RuntimeError(f"could not move {src} to {dst}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created earlier in the same run (a staging folder)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
