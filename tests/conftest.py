@@ -35,3 +35,8 @@ def odd_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="vatio-test-")
+
+
+@pytest.fixture(scope="session")
+def mid_root():
+    return data_dir("sf0.01")
