@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from vatio.functions.time import hour_of
 from vatio.plans import inputs, positions, prices as price_plans, report
 from vatio.schemas import BUY, MAIN_PORTFOLIO
+from vatio.session import shared_dir
 
 # Candidate weights of the latest value against the trailing mean.
 BLEND_WEIGHTS = (1.0, 0.75, 0.5, 0.25, 0.0)
@@ -83,48 +84,62 @@ def commitment_forecast(spark: SparkSession, root: str, trailing_days: int = 7)
     return feats.where(F.col("day") >= cut).select("plant", "day", forecast.alias("forecast"), "actual")
 
 
-def trade_side_classifier(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, prior_weight: float = 2.0) -> DataFrame:
+# Candidate prior weights of the overall purchase rate, and slopes of the capacity signal.
+PRIOR_WEIGHTS = (0.01, 0.05, 0.25)
+GAP_SLOPES = (0.0, 0.25, 0.5, 1.0)
+# Training days are scored only once a plant has this many earlier days, as on held-out days.
+MIN_HISTORY = 7
+
+
+def trade_side_classifier(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO) -> DataFrame:
     """Probability that a portfolio plant-day will be a purchase, from capacity and history.
 
-    A logistic regression (Spark ML) on features known before the day's
-    commitments: the plant's smoothed purchase rate over earlier days, and
-    the day's declared capacity against the plant's mean earlier commitment.
-    It is trained on the training days and scored on the held-out days.
+    p = sigmoid(logit(smoothed earlier purchase rate of the plant) - b * gap),
+    where gap is the log of the day's declared capacity over the plant's mean
+    earlier commitment (low capacity against usual commitments means buying).
+    Every feature uses earlier days only, so each training day is scored
+    out of sample; the prior weight and the slope b are the grid point with
+    the lowest mean log loss over the training days on which the plant
+    already has a week of history, then applied to the held-out days.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
     readings = inputs.readings(spark, root)
-    span = readings.where(F.col("ts").isNotNull()).agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    bounds = span.first()
+    bounds = readings.where(F.col("ts").isNotNull()).agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
     rows = report.position_report(spark, root, portfolio_id, bounds["a"], bounds["b"])
+    shared_dir(spark)
     labels = rows.groupBy("plant", "day").agg(
         F.max((F.col("operation") == BUY).cast("int")).alias("label"),
         F.first("capacity_kwh").alias("capacity_kwh"),
         F.first("commitment_kwh").alias("commitment_kwh"),
-    )
-    overall = labels.agg(F.avg("label")).scalar()
+    ).checkpoint()
+    cut = _holdout_start(labels)
+    overall = F.coalesce(labels.where(F.col("day") < cut).agg(F.avg("label")).scalar(), F.lit(0.5))
     earlier = Window.partitionBy("plant").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    buys, n = F.sum("label").over(earlier), F.count("label").over(earlier)
-    rate = (F.coalesce(buys, F.lit(0)) + F.lit(prior_weight) * overall) / (F.coalesce(n, F.lit(0)) + F.lit(prior_weight))
     mean_commit = F.avg("commitment_kwh").over(earlier)
+    gap = F.log1p(F.greatest(F.col("capacity_kwh"), F.lit(0.0))) - F.log1p(F.greatest(mean_commit, F.lit(0.0)))
     feats = labels.select(
         "plant", "day", "label",
-        F.log(rate / (F.lit(1.0) - rate)).alias("f_rate"),
-        F.log1p(F.greatest(F.col("capacity_kwh"), F.lit(0.0))).alias("f_cap"),
-        (F.log1p(F.greatest(F.col("capacity_kwh"), F.lit(0.0)))
-         - F.log1p(F.greatest(F.coalesce(mean_commit, F.col("capacity_kwh")), F.lit(0.0)))).alias("f_gap"),
+        F.coalesce(F.sum("label").over(earlier), F.lit(0)).alias("_buys"),
+        F.coalesce(F.count("label").over(earlier), F.lit(0)).alias("_n"),
+        F.coalesce(gap, F.lit(0.0)).alias("_gap"),
     )
-    cut = _holdout_start(labels)
-    vec = VectorAssembler(inputCols=["f_rate", "f_cap", "f_gap"], outputCol="features", handleInvalid="keep")
-    data = vec.transform(feats.na.fill(0.0, ["f_cap", "f_gap"]))
-    train = data.where(F.col("day") < cut)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(train)
-    scored = model.transform(data.where(F.col("day") >= cut))
-    from pyspark.ml.functions import vector_to_array
-
-    return scored.select("plant", "day", vector_to_array("probability")[1].alias("p_buy"),
-                         F.col("label").cast("int").alias("label"))
+
+    def prob(w, b):
+        rate = (F.col("_buys") + w * overall) / (F.col("_n") + w)
+        rate = F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))
+        z = F.log(rate / (F.lit(1.0) - rate)) - b * F.col("_gap")
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+    grid = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(b).alias("b"), prob(F.lit(w), F.lit(b)).alias("p"))
+                     for w in PRIOR_WEIGHTS for b in GAP_SLOPES])
+    p = F.least(F.greatest(F.col("c.p"), F.lit(0.001)), F.lit(0.999))
+    loss = -(F.col("label") * F.log(p) + (F.lit(1) - F.col("label")) * F.log(F.lit(1.0) - p))
+    train = feats.where((F.col("day") < cut) & (F.col("_n") >= MIN_HISTORY)).select("label", F.explode(grid).alias("c"))
+    best = (train.groupBy(F.col("c.w").alias("w"), F.col("c.b").alias("b")).agg(F.avg(loss).alias("_loss"))
+            .orderBy("_loss", "b", F.col("w").desc()).limit(1))
+    w = F.coalesce(best.select("w").scalar(), F.lit(2.0))
+    b = F.coalesce(best.select("b").scalar(), F.lit(0.0))
+    return feats.where(F.col("day") >= cut).select(
+        "plant", "day", prob(w, b).alias("p_buy"), F.col("label").cast("int").alias("label"))
 
 
 def capacity_anomaly_detection(spark: SparkSession, root: str, threshold: float = 6.0, drop_share: float = 0.5) -> DataFrame:
