@@ -148,7 +148,8 @@ def price_gap_fill(spark: SparkSession, root: str, start_day=START_DAY, end_day=
     days = day_range(start_day, end_day).select(
         "day", F.lit(None).cast("double").alias("price"), F.lit(None).cast("date").alias("source_day"))
     both = upto.unionByName(days)
-    carry = Window.orderBy("day", F.col("source_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    # A day's own price row sorts before its range row, so the range row sees it.
+    carry = Window.orderBy("day", F.col("source_day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     filled = both.select(
         "day",
         F.last("source_day", ignorenulls=True).over(carry).alias("source_day"),

@@ -177,6 +177,44 @@ SELECT CodigoPlanta AS plant, CAST(hour AS DATE) AS day, coalesce(sum(Valor), 0.
 FROM counted GROUP BY 1, 2
 """
 
+_RANGE_DAYS = """days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-09', DATE '2024-07-21', INTERVAL 1 DAY) t(d))"""
+
+_DAILY_FINAL_PRICE = f"""daily AS (
+  SELECT CAST(ts AS DATE) AS day, avg(price) AS price FROM ({FINAL_PRICE_LOOKUP_SQL})
+  WHERE ts = CAST(CAST(ts AS DATE) AS TIMESTAMP) GROUP BY 1 HAVING avg(price) IS NOT NULL)"""
+
+PRICE_GAP_DAYS_SQL = f"""
+WITH {_USABLE_PRICE_RESPONSES},
+{_RANGE_DAYS},
+counted AS (SELECT DISTINCT query_start AS day FROM usable),
+final AS (SELECT ts FROM ({FINAL_PRICE_LOOKUP_SQL}) WHERE ts IS NOT NULL)
+SELECT d.day,
+  CASE WHEN d.day NOT IN (SELECT day FROM counted) THEN 'no_response'
+       WHEN EXISTS (SELECT 1 FROM final f WHERE CAST(f.ts AS DATE) = d.day) THEN 'off_midnight'
+       ELSE 'missing' END AS reason
+FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM final f WHERE f.ts = CAST(d.day AS TIMESTAMP))
+"""
+
+PRICE_GAP_FILL_SQL = f"""
+WITH {_DAILY_FINAL_PRICE}, {_RANGE_DAYS},
+src AS (
+  SELECT d.day, (SELECT max(x.day) FROM daily x WHERE x.day <= d.day) AS source_day FROM days d)
+SELECT s.day, daily.price, s.source_day, coalesce(s.source_day IS NOT NULL AND s.source_day <> s.day, false) AS filled
+FROM src s LEFT JOIN daily ON daily.day = s.source_day
+"""
+
+PRICE_SPIKE_DAYS_SQL = f"""
+WITH {_DAILY_FINAL_PRICE},
+base AS (
+  SELECT d.day, d.price,
+    (SELECT median(x.price) FROM daily x WHERE x.day BETWEEN d.day - 30 AND d.day - 1) AS baseline,
+    (SELECT count(*) FROM daily x WHERE x.day BETWEEN d.day - 30 AND d.day - 1) AS n
+  FROM daily d)
+SELECT day, price, baseline, price / baseline AS ratio FROM base WHERE n >= 10 AND price > 1.5 * baseline
+"""
+
 PORTFOLIO_OVERLAP_SQL = """
 SELECT plant_code, count(*) AS portfolios, list_sort(list(portfolio_id)) AS ids
 FROM (SELECT DISTINCT plant_code, portfolio_id FROM portfolio_members
@@ -232,4 +270,7 @@ ALL = {
     "streaming_arrival_windows": ARRIVAL_WINDOWS_SQL,
     "streaming_commitment_totals": ACCEPTED_COMMITMENT_TOTALS_SQL,
     "portfolio_overlap": PORTFOLIO_OVERLAP_SQL,
+    "price_gap_days": PRICE_GAP_DAYS_SQL,
+    "price_gap_fill": PRICE_GAP_FILL_SQL,
+    "price_spike_days": PRICE_SPIKE_DAYS_SQL,
 }
