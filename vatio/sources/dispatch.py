@@ -58,6 +58,14 @@ def commitments(records: DataFrame, plants=None, start_day=None, end_day=None) -
     afterwards because plant and hour are part of the de-duplication key,
     while shuffling only the messages that matter.
     """
+    records = records.where(F.col("CodigoPlanta").isNotNull())
+    # Usable hours are ISO text starting with the date, so a day range is also a
+    # range of the raw text; stated on the raw column it reaches the Parquet scan.
+    if start_day is not None:
+        records = records.where(F.col("FechaHora") >= F.date_format(F.to_date(F.lit(start_day)), "yyyy-MM-dd"))
+    if end_day is not None:
+        records = records.where(
+            F.col("FechaHora") < F.date_format(F.date_add(F.to_date(F.lit(end_day)), 1), "yyyy-MM-dd"))
     return commitments_from_messages(parse_messages(records).where(F.col("reason").isNull()), plants,
                                      start_day, end_day)
 
