@@ -3,8 +3,8 @@
 import duckdb
 import pytest
 
-from vatio.plans import inputs, report, reference_sql
-from test_reference_sql import _duck, _sorted
+from vatio.plans import inputs, report, expected_sql
+from test_expected_sql import _duck, _sorted
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -15,7 +15,7 @@ def test_report_matches_sql(spark, small_root, odd_root, which, portfolio):
     readings = inputs.readings(spark, root).toPandas()
     con.register("readings_df", readings)
     con.sql("CREATE VIEW readings AS SELECT * FROM readings_df")
-    expected = con.sql(reference_sql.position_report_sql(portfolio)).fetchall()
+    expected = con.sql(expected_sql.position_report_sql(portfolio)).fetchall()
     got = [tuple(r) for r in report.position_report(spark, root, portfolio).collect()]
     assert _sorted(got) == _sorted(expected)
 

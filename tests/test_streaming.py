@@ -6,9 +6,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from vatio.plans import inputs, reference_sql
+from vatio.plans import inputs, expected_sql
 from vatio.streaming import jobs
-from test_reference_sql import _sorted
+from test_expected_sql import _sorted
 
 
 def _land(small_root, scratch, parts: int):
@@ -38,7 +38,7 @@ def test_commitment_totals_over_batches_and_restart(spark, small_root, scratch):
     got = jobs.read_commitment_totals(spark, out).collect()
     con = duckdb.connect()
     con.sql(f"CREATE VIEW dispatch_records AS SELECT * FROM '{small_root}/dispatch_records.parquet'")
-    expected = con.sql(reference_sql.ACCEPTED_COMMITMENT_TOTALS_SQL).fetchall()
+    expected = con.sql(expected_sql.ACCEPTED_COMMITMENT_TOTALS_SQL).fetchall()
     assert _sorted(tuple(r) for r in got) == _sorted(expected)
     assert len(os.listdir(os.path.join(out, "totals"))) >= 3
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each constant is a query over the landed tables registered as views under
 their table names; the tests run it with DuckDB and compare the result with

@@ -155,7 +155,8 @@ def late_data_impact(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO
     records = tables.dispatch_records(spark, root)
     parsed = dispatch.parse_messages(records).where(F.col("reason").isNull())
     early_msgs = parsed.where(F.col("received_at") < day_start(F.to_date("hour")))
-    early = dispatch.commitments_from_messages(early_msgs, plants.select("plant"), start_day, end_day)
+    codes = plants.select("plant") if plants is not None else None
+    early = dispatch.commitments_from_messages(early_msgs, codes, start_day, end_day)
     early_tot = totals.commitment_totals(early).select("plant", "day", F.col("commitment_kwh").alias("early"))
     late = (
         commitments.where(F.col("received_at") >= day_start("day"))
