@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from vatio.session import run_dir
 
@@ -29,6 +30,12 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def nullable(schema: StructType, more: str = "") -> StructType:
+    """The columns of ``schema``, then those that ``more`` declares; any of them may hold nulls."""
+    added = StructType.fromDDL(more) if more else []
+    return StructType([StructField(f.name, f.dataType) for f in [*schema, *added]])
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges whose sizes add up to at most ``limit``; a larger row stands alone."""
     ends, start = np.cumsum(sizes), 0

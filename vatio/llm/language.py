@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from vatio.llm import blocks
 
@@ -235,8 +234,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     names that the input already has are replaced; other columns, repeated rows included, pass through.
     """
     docs = docs.drop("lang_pred", "score", "spans")
-    schema = StructType([*docs.schema, *StructType.fromDDL(
-        "lang_pred string, score double, spans array<struct<first_word: bigint, lang: string>>")])
+    schema = blocks.nullable(
+        docs.schema, "lang_pred string, score double, spans array<struct<first_word: bigint, lang: string>>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from vatio.llm import blocks
 from vatio.llm.components import components
@@ -143,8 +142,7 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     """
     bands, rows = choose_bands(similarity, recall)
     source = docs.select("doc_id", F.md5("text").alias("text_key"), "text")
-    schema = StructType([*source.drop("text").schema,
-                         *StructType.fromDDL("set_key binary, bands array<bigint>, grams binary")])
+    schema = blocks.nullable(source.drop("text").schema, "set_key binary, bands array<bigint>, grams binary")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
