@@ -267,7 +267,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of about fifty words or more that documents share; leave out documents with nothing else."""
-    left = F.decode("kept", F.lit("UTF-8"))
+    # a cut may end inside a character; its other bytes go too
+    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     cut = cut_repeats(docs, PASSAGE_SPAN).withColumn("text", F.when(F.size("cuts") == 0, F.col("text")).otherwise(left))
     return (cut.where((F.size("cuts") == 0) | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
