@@ -48,11 +48,11 @@ def byte_level_encoder(definition: str):
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
-                 end: int = END_OF_DOCUMENT) -> DataFrame:
+                 end: int = END_OF_DOCUMENT, id_bytes: int = 4) -> DataFrame:
     """Cut every document's token ids, ``end`` last, into pieces of at most ``capacity`` tokens.
 
-    Returns doc_id, piece (from 0), start (the document's ids before it), length and ids (unsigned 32-bit
-    little-endian numbers). Only the first piece of a long document is shorter than ``capacity``. A null or
+    Returns doc_id, piece (from 0), start (the document's ids before it), length and ids (unsigned
+    little-endian numbers of ``id_bytes`` bytes each). Only the first piece of a long document is shorter than ``capacity``. A null or
     empty text is the end mark alone; repeated rows are documents of their own.
     """
 
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
             for part in blocks.text_slices(batch, "text", SLICE_BYTES):
                 doc, piece, start, length, ids = [], [], [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end], "<u4")
+                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end], f"<u{id_bytes}")
                     cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
                     for k, (at, to) in enumerate(zip(cuts, cuts[1:])):
                         doc.append(doc_id), piece.append(k), start.append(at), length.append(to - at)
@@ -160,5 +160,5 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' token pieces with their places in the training sequences."""
-    return pack(blocks.materialise(token_pieces(docs, read_definition()), "pieces"))
+    """The documents' token pieces, two bytes an id, with their places in the training sequences."""
+    return pack(blocks.materialise(token_pieces(docs, read_definition(), id_bytes=2), "pieces"))
