@@ -19,6 +19,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """Rows as a local relation, whose size the planner knows."""
+    return spark.createDataFrame(pa.table([pa.array(column) for column in zip(*rows)], names=names))
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
 

@@ -72,5 +72,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every page's URL, and the rule that gave it."""
-    rules = spark.createDataFrame(RULES, "rule string, verdict string")
+    rules = blocks.small_table(spark, RULES, ["rule", "verdict"])
     return judge_urls(blocks.table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
