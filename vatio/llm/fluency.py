@@ -37,7 +37,8 @@ def _n_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
     for n in range(1, order + 1):
         shifted = np.roll(word, n - 1)
         gram = blocks.mixed(gram * blocks.MIX + shifted + np.uint64(1))
-        out.append(np.where(place >= n - 1, gram | np.uint64(1), np.uint64(0)))
+        # 56 bits tell n-grams apart; a constant last byte takes no room when packed
+        out.append(np.where(place >= n - 1, gram & ~np.uint64(255) | np.uint64(1), np.uint64(0)))
     return out, first, place
 
 
