@@ -133,12 +133,12 @@ def _verify(table: pa.Table, similarity: float) -> pa.Table:
 
 def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
                     recall: float = RECALL) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, text_key, class_id and n_links.
+    """One row per row of ``docs`` (doc_id, text): doc_id, text_key, class_id, class_text_key and n_links.
 
     ``n_links`` counts the other rows whose n-gram sets reach the similarity; rows joined by a chain of
     links share ``class_id``, the smallest doc_id among them. Case and punctuation don't count. A null text
     or one without a word has no links and is a class of its own. Repeated rows are copies of each other.
-    ``text_key`` is the text's MD5 sum, which tells rows of the same doc_id apart.
+    The text keys are MD5 sums, the second that of the class's first document; they tell rows of one doc_id apart.
     """
     bands, rows = choose_bands(similarity, recall)
     source = docs.select("doc_id", F.md5("text").alias("text_key"), "text")
@@ -154,7 +154,7 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     sketches = blocks.materialise(source.mapInArrow(sketch, schema), "sketches")
     sets = blocks.materialise(
         sketches.where("set_key is not null").groupBy("set_key")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.first("bands").alias("bands"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("first_row"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
     banded = sets.select("node", F.posexplode("bands").alias("band", "hash")).select(
         "node", F.xxhash64("band", "hash").alias("bucket"))
@@ -176,25 +176,25 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
             lambda table: _verify(table, similarity), "node long, links long, reach long"), "links")
     linked = verified.groupBy("node").agg(F.sum("links").alias("links"))
     joined = components(verified.select(F.col("node").alias("a"), F.col("reach").alias("b")))
-    classes = (sets.select("set_key", "node", "copies", "first_doc").join(linked, "node", "left")
+    classes = (sets.select("set_key", "node", "copies", "first_row").join(linked, "node", "left")
                .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    named = classes.groupBy("component").agg(F.min("first_doc").alias("class_id"))
+    named = classes.groupBy("component").agg(F.min("first_row").alias("class"))
     by_set = classes.join(named, "component").select(
-        "set_key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        "set_key", "class", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    own = F.coalesce("class", F.struct("doc_id", "text_key"))
     return sketches.select("doc_id", "text_key", "set_key").join(by_set, "set_key", "left").select(
-        "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"),
+        "doc_id", "text_key", own["doc_id"].alias("class_id"), own["text_key"].alias("class_text_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
-    return similar_classes(blocks.table(spark, root, "documents")).drop("text_key")
+    return similar_classes(blocks.table(spark, root, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies."""
-    classes = similar_classes(docs)
-    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("keep")).select("keep.*")
+    first = similar_classes(docs).select(F.col("class_id").alias("doc_id"), F.col("class_text_key").alias("text_key")).distinct()
     keyed = docs.withColumn("text_key", F.md5("text"))
     same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & keyed["text_key"].eqNullSafe(first["text_key"])
     return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
