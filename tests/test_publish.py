@@ -4,6 +4,7 @@ import os
 from vatio import schemas
 from vatio.plans import publish, report
 from vatio.sinks.csv import as_csv_columns
+from vatio.sinks.tables import read_table
 
 
 def test_csv_formatting(spark):
@@ -61,13 +62,23 @@ def test_upsert_runs_equal_whole_span(spark, small_root, scratch):
     for start, end in [("2024-07-15", "2024-07-20"), ("2024-07-09", "2024-07-14"), ("2024-07-12", "2024-07-16"),
                        ("2024-07-15", "2024-07-20")]:
         publish.upsert_report(spark, small_root, table, start, end)
-    got = publish.read_report_table(spark, table)
+    got = read_table(spark, table, schemas.REPORT)
     readings, commitments, records, plants = report.report_inputs(spark, small_root, "PF001", None,
                                                                   "2024-07-09", "2024-07-20")
     whole = publish.day_report(readings, commitments, records, plants, "2024-07-09", "2024-07-20")
     assert _report_rows(got) == _report_rows(whole)
 
 
+def test_upsert_empties_days_without_rows(spark, small_root, scratch):
+    table = os.path.join(scratch, "table")
+    publish.upsert_report(spark, small_root, table, "2024-07-09", "2024-07-14")
+    before = read_table(spark, table, schemas.REPORT)
+    assert before.where("day between '2024-07-10' and '2024-07-12'").count() > 0
+    publish.upsert_report(spark, small_root, table, "2024-07-10", "2024-07-12", portfolio="no such portfolio")
+    after = read_table(spark, table, schemas.REPORT)
+    assert _report_rows(after) == _report_rows(before.where("day not between '2024-07-10' and '2024-07-12'"))
+
+
 def test_backfill_resumes_without_gaps_or_repeats(spark, small_root, scratch):
     once = os.path.join(scratch, "once")
     resumed = os.path.join(scratch, "resumed")

@@ -91,7 +91,7 @@ GAP_SLOPES = (0.0, 0.25, 0.5, 1.0)
 MIN_HISTORY = 7
 
 
-def trade_side_classifier(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO) -> DataFrame:
+def trade_side_classifier(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO) -> DataFrame:
     """Probability that a portfolio plant-day will be a purchase, from capacity and history.
 
     p = sigmoid(logit(smoothed earlier purchase rate of the plant) - b * gap),
@@ -104,7 +104,7 @@ def trade_side_classifier(spark: SparkSession, root: str, portfolio_id=MAIN_PORT
     """
     readings = inputs.readings(spark, root)
     bounds = readings.where(F.col("ts").isNotNull()).agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
-    rows = report.position_report(spark, root, portfolio_id, bounds["a"], bounds["b"])
+    rows = report.position_report(spark, root, portfolio, bounds["a"], bounds["b"])
     shared_dir(spark)
     labels = rows.groupBy("plant", "day").agg(
         F.max((F.col("operation") == BUY).cast("int")).alias("label"),

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from vatio.functions.money import round_half_even, trade_side, value_position
 from vatio.functions.time import day_start
 from vatio.operators import portfolio as portfolio_ops, prices as price_ops, totals
+from vatio.operators.portfolio import all_portfolio_plants, filter_portfolio
 from vatio.plans import inputs, report
 from vatio.schemas import BUY, END_DAY, MAIN_PORTFOLIO, PRICE_VARIABLE, SELL, START_DAY
 
 
-def _report_rows(spark, root, portfolio_id, start_day, end_day) -> DataFrame:
+def _report_rows(spark, root, portfolio, start_day, end_day) -> DataFrame:
     """Report rows with the unrounded amount in ``amount_raw``."""
-    return report.position_report(spark, root, portfolio_id, start_day, end_day, keep_raw_amount=True)
+    return report.position_report(spark, root, portfolio, start_day, end_day, keep_raw_amount=True)
 
 
 def _all_report_rows(spark, root, start_day, end_day) -> DataFrame:
@@ -70,10 +71,10 @@ def cumulative_monthly_cost(spark: SparkSession, root: str, start_day=START_DAY,
     return daily.select("portfolio_id", "day", round_half_even(cost).alias("month_to_date_buy_mcop"))
 
 
-def monthly_plant_summary(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def monthly_plant_summary(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                           end_day=END_DAY) -> DataFrame:
     """Monthly totals per portfolio plant: energy, value and number of buy and sell days."""
-    pd_ = _per_plant_day(_report_rows(spark, root, portfolio_id, start_day, end_day))
+    pd_ = _per_plant_day(_report_rows(spark, root, portfolio, start_day, end_day))
     return pd_.groupBy("plant", F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("capacity_kwh").alias("capacity_kwh"),
@@ -84,20 +85,20 @@ def monthly_plant_summary(spark: SparkSession, root: str, portfolio_id=MAIN_PORT
     )
 
 
-def top_shortfall_plants(spark: SparkSession, root: str, k: int = 10, portfolio_id=MAIN_PORTFOLIO,
+def top_shortfall_plants(spark: SparkSession, root: str, k: int = 10, portfolio=MAIN_PORTFOLIO,
                          start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """The k portfolio plants with the largest total purchase cost over the range."""
-    buys = _report_rows(spark, root, portfolio_id, start_day, end_day).where(F.col("operation") == BUY)
+    buys = _report_rows(spark, root, portfolio, start_day, end_day).where(F.col("operation") == BUY)
     cost = buys.groupBy("plant").agg((-F.sum("amount_raw")).alias("_cost"), F.count(F.lit(1)).alias("buy_rows"))
     top = cost.orderBy(F.col("_cost").desc(), F.col("plant").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("_cost").desc(), F.col("plant").asc()))
     return top.select(rank.cast("int").alias("rank"), "plant", round_half_even("_cost").alias("cost_mcop"), "buy_rows")
 
 
-def daily_trade_totals(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def daily_trade_totals(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                        end_day=END_DAY) -> DataFrame:
     """Per day, the count and value of buy and sell report rows."""
-    rows = _report_rows(spark, root, portfolio_id, start_day, end_day)
+    rows = _report_rows(spark, root, portfolio, start_day, end_day)
     is_buy = F.col("operation") == BUY
     is_sell = F.col("operation") == SELL
     return rows.groupBy("day").agg(
@@ -109,15 +110,15 @@ def daily_trade_totals(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOL
     )
 
 
-def _positions(spark, root, portfolio_id, start_day, end_day) -> DataFrame:
-    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+def _positions(spark, root, portfolio, start_day, end_day) -> DataFrame:
+    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     return report.plant_days(readings, commitments, plants, start_day, end_day)
 
 
-def rolling_7day_position(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def rolling_7day_position(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                           end_day=END_DAY) -> DataFrame:
     """Seven-day trailing net energy position per portfolio plant (calendar days)."""
-    pos = _positions(spark, root, portfolio_id, start_day, end_day)
+    pos = _positions(spark, root, portfolio, start_day, end_day)
     trailing = Window.partitionBy("plant").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     days = F.count("net_kwh").over(trailing)
     return pos.select(
@@ -127,10 +128,10 @@ def rolling_7day_position(spark: SparkSession, root: str, portfolio_id=MAIN_PORT
     )
 
 
-def revaluation_by_version(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def revaluation_by_version(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                            end_day=END_DAY, variable=PRICE_VARIABLE) -> DataFrame:
     """Each report plant-day valued at every published version of the daily price."""
-    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     pos = report.plant_days(readings, commitments, plants, start_day, end_day)
     versions = (
         price_ops.in_range(records, "query_day", start_day, end_day)
@@ -145,12 +146,12 @@ def revaluation_by_version(spark: SparkSession, root: str, portfolio_id=MAIN_POR
     )
 
 
-def late_data_impact(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def late_data_impact(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                      end_day=END_DAY) -> DataFrame:
     """How late commitment messages changed each report plant-day against what was known at 00:00."""
     from vatio.sources import dispatch, tables
 
-    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     pos = report.plant_days(readings, commitments, plants, start_day, end_day)
     records = tables.dispatch_records(spark, root)
     parsed = dispatch.parse_messages(records).where(F.col("reason").isNull())
@@ -170,10 +171,10 @@ def late_data_impact(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO
     )
 
 
-def report_reconciliation(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def report_reconciliation(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                           end_day=END_DAY) -> DataFrame:
     """Per portfolio plant, report energy totals against the sums of the underlying readings."""
-    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     pos = report.plant_days(readings, commitments, plants, start_day, end_day)
     cap_in = (
         portfolio_ops.filter_portfolio(readings.where(F.col("ts").isNotNull()), plants)
@@ -212,9 +213,9 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def report_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7,
-                  portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+                  portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """A reproducible random sample of position report rows for manual audit."""
-    return sample_rows(report.position_report(spark, root, portfolio_id, start_day, end_day), fraction, seed)
+    return sample_rows(report.position_report(spark, root, portfolio, start_day, end_day), fraction, seed)
 
 
 def portfolio_overlap(spark: SparkSession, root: str) -> DataFrame:

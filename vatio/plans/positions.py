@@ -9,36 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vatio.functions.time import hour_of
-from vatio.operators import joins, portfolio, totals
+from vatio.operators import joins, totals
+from vatio.operators.portfolio import filter_portfolio, portfolio_plants
 from vatio.operators.keys import join_keys
 from vatio.plans import inputs
 from vatio.schemas import MAIN_PORTFOLIO
 
 
-def _plants_of(spark: SparkSession, root: str, portfolio_id):
-    if portfolio_id is None:
+def _plants_of(spark: SparkSession, root: str, portfolio):
+    if portfolio is None:
         return None
-    return portfolio.portfolio_plants(inputs.members(spark, root), portfolio_id)
+    return portfolio_plants(inputs.members(spark, root), portfolio)
 
 
-def capacity_totals_of(spark: SparkSession, root: str, portfolio_id=None) -> DataFrame:
-    readings = portfolio.filter_portfolio(inputs.readings(spark, root), _plants_of(spark, root, portfolio_id))
+def capacity_totals_of(spark: SparkSession, root: str, portfolio=None) -> DataFrame:
+    readings = filter_portfolio(inputs.readings(spark, root), _plants_of(spark, root, portfolio))
     return totals.capacity_totals(readings)
 
 
-def commitment_totals_of(spark: SparkSession, root: str, portfolio_id=None) -> DataFrame:
-    plants = _plants_of(spark, root, portfolio_id)
+def commitment_totals_of(spark: SparkSession, root: str, portfolio=None) -> DataFrame:
+    plants = _plants_of(spark, root, portfolio)
     return totals.commitment_totals(inputs.commitments(spark, root, plants=plants))
 
 
-def daily_capacity_totals(spark: SparkSession, root: str, portfolio_id=None) -> DataFrame:
+def daily_capacity_totals(spark: SparkSession, root: str, portfolio=None) -> DataFrame:
     """Total available capacity per plant and day from the latest workbooks."""
-    return capacity_totals_of(spark, root, portfolio_id)
+    return capacity_totals_of(spark, root, portfolio)
 
 
-def daily_commitment_totals(spark: SparkSession, root: str, portfolio_id=None) -> DataFrame:
+def daily_commitment_totals(spark: SparkSession, root: str, portfolio=None) -> DataFrame:
     """Total committed energy per plant and day from the de-duplicated commitments."""
-    return commitment_totals_of(spark, root, portfolio_id)
+    return commitment_totals_of(spark, root, portfolio)
 
 
 def net_positions(capacity: DataFrame, commitment: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def hourly_positions(readings: DataFrame, commitments: DataFrame) -> DataFrame:
     )
 
 
-def hourly_net_position(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO) -> DataFrame:
+def hourly_net_position(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO) -> DataFrame:
     """Hourly declared capacity against hourly commitment per portfolio plant."""
-    plants = _plants_of(spark, root, portfolio_id)
-    readings = portfolio.filter_portfolio(inputs.readings(spark, root), plants)
+    plants = _plants_of(spark, root, portfolio)
+    readings = filter_portfolio(inputs.readings(spark, root), plants)
     return hourly_positions(readings, inputs.commitments(spark, root, plants=plants))
 
 

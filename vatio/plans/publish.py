@@ -21,6 +21,7 @@ from vatio.plans import inputs, report
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, START_DAY
 from vatio.session import run_dir, shared_dir
 from vatio.sinks import csv as csv_sink, files
+from vatio.sinks.tables import read_table, write_table
 from vatio.sources import prices, tables, workbooks
 
 RECEIPT = T.StructType([
@@ -94,12 +95,12 @@ def _receipt(spark: SparkSession, status, registered_at, path, rows, reason) ->
 
 
 def publish_report(spark: SparkSession, root: str, directory: str, name: str = "position_report.csv",
-                   portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+                   portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """Check the feeds, build the report for the range, publish it as one CSV file, return a receipt."""
     reason = feed_check(spark, root, start_day, end_day)
     if reason is not None:
         return _receipt(spark, "failed", None, None, 0, reason)
-    rep = report.position_report(spark, root, portfolio_id, start_day, end_day)
+    rep = report.position_report(spark, root, portfolio, start_day, end_day)
     rows = write_single_csv(spark, rep, directory, name)
     return _receipt(spark, "published", dt.datetime.now(), f"{directory}/{name}", rows, None)
 
@@ -111,12 +112,12 @@ def position_report_publish(spark: SparkSession, root: str, directory: str | Non
 
 
 def run_stages(spark: SparkSession, root: str, directory: str, name: str = "position_report.csv",
-               portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+               portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """The daily job as a sequence of stages, stopping at the first failing one."""
     state: dict = {}
 
     def transform():
-        state["report"] = report.position_report(spark, root, portfolio_id, start_day, end_day)
+        state["report"] = report.position_report(spark, root, portfolio, start_day, end_day)
         state["report"].schema  # resolves the plan, so analysis errors surface here
         return True
 
@@ -161,32 +162,31 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_report(spark: SparkSession, root: str, table: str, start_day, end_day,
-                  portfolio_id=MAIN_PORTFOLIO) -> None:
+                  portfolio=MAIN_PORTFOLIO) -> None:
     """Replace the rows of the range's days in the report table by this run's rows.
 
-    The table is partitioned by day and written with dynamic partition
-    overwrite, so only the days this run produced are rewritten and other
-    days stay as they are. The write commits when the job succeeds; a failed
-    run leaves the table as it was.
+    A day for which this run has no rows is left without rows. The table, one row per plant and day, is
+    written as a new version, so the run takes effect as a whole or not at all.
     """
-    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
-    rows = day_report(readings, commitments, records, plants, start_day, end_day)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table))
+    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
+    rows = day_report(readings, commitments, records, plants, start_day, end_day).select(*schemas.REPORT_COLUMNS)
+    inside = F.col("day").between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))
+    kept = read_table(spark, table, schemas.REPORT).select(*schemas.REPORT_COLUMNS).where(~inside)
+    write_table(kept.unionByName(rows), table, ["day"])
 
 
 def position_report_upsert(spark: SparkSession, root: str, table: str | None = None,
                            runs=(("2024-07-09", "2024-07-14"), ("2024-07-15", "2024-07-20"), ("2024-07-12", "2024-07-16")),
-                           portfolio_id=MAIN_PORTFOLIO) -> DataFrame:
+                           portfolio=MAIN_PORTFOLIO) -> DataFrame:
     """Run upserts over the given ranges (overlaps and repeats allowed) and return the table."""
     table = table or run_dir(spark, "report_table")
     for start_day, end_day in runs:
-        upsert_report(spark, root, table, start_day, end_day, portfolio_id)
-    return read_report_table(spark, table)
+        upsert_report(spark, root, table, start_day, end_day, portfolio)
+    return read_table(spark, table, schemas.REPORT)
 
 
 def backfill_report(spark: SparkSession, root: str, table: str, start_day=None, end_day=None,
-                    portfolio_id=MAIN_PORTFOLIO, max_days: int | None = None) -> list[str]:
+                    portfolio=MAIN_PORTFOLIO, max_days: int | None = None) -> list[str]:
     """Build the report table day by day; each day commits with its done mark.
 
     A day is written to a new staging folder and then renamed to
@@ -199,7 +199,7 @@ def backfill_report(spark: SparkSession, root: str, table: str, start_day=None,
     Returns the days committed by this run.
     """
     shared_dir(spark)
-    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio_id, None, None, None)
+    readings, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, None, None)
     if start_day is None or end_day is None:
         span = readings.where(F.col("ts").isNotNull()).agg(F.min("day"), F.max("day")).first()
         start_day = start_day or span[0]
@@ -227,10 +227,10 @@ def backfill_report(spark: SparkSession, root: str, table: str, start_day=None,
 
 
 def position_report_backfill(spark: SparkSession, root: str, table: str | None = None, start_day=None,
-                             end_day=None, portfolio_id=MAIN_PORTFOLIO) -> DataFrame:
+                             end_day=None, portfolio=MAIN_PORTFOLIO) -> DataFrame:
     """Backfill the report table over the span (default: all days with capacity) and return it."""
     table = table or run_dir(spark, "report_backfill")
-    backfill_report(spark, root, table, start_day, end_day, portfolio_id)
+    backfill_report(spark, root, table, start_day, end_day, portfolio)
     if not files.path_exists(spark, table):
         return spark.createDataFrame([], schemas.REPORT)
     return read_report_table(spark, table)

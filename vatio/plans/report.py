@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vatio import schemas
 from vatio.functions.money import round_half_even, trade_side, value_position
-from vatio.operators import joins, ordering, portfolio, prices as price_ops, totals
+from vatio.operators import joins, ordering, prices as price_ops, totals
+from vatio.operators.portfolio import all_portfolio_plants, filter_portfolio, portfolio_plants
 from vatio.plans import inputs
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, PRICE_VARIABLE, PRICE_VERSION, START_DAY
 
@@ -41,8 +42,8 @@ def plant_days(readings: DataFrame, commitments: DataFrame, plants, start_day=ST
         cap_in = price_ops.in_range(cap_in.withColumn("_d", F.to_date("ts")), "_d", start_day, end_day).drop("_d")
     com_in = price_ops.in_range(com_in, "day", start_day, end_day)
     plant_codes = plants.select("plant") if isinstance(plants, DataFrame) else plants
-    cap = totals.capacity_totals(portfolio.filter_portfolio(cap_in, plant_codes)).select("plant", "day", "capacity_kwh")
-    com = totals.commitment_totals(portfolio.filter_portfolio(com_in, plant_codes)).select("plant", "day", "commitment_kwh")
+    cap = totals.capacity_totals(filter_portfolio(cap_in, plant_codes)).select("plant", "day", "capacity_kwh")
+    com = totals.commitment_totals(filter_portfolio(com_in, plant_codes)).select("plant", "day", "commitment_kwh")
     pos = joins.match_commitments(cap, com)
     if isinstance(plants, DataFrame) and "portfolio_id" in plants.columns:
         pos = pos.join(plants.select("portfolio_id", "plant"), "plant")
@@ -87,11 +88,11 @@ def build_position_report(readings: DataFrame, commitments: DataFrame, records:
     return rep if keep_raw_amount else rep.drop("amount_raw")
 
 
-def report_inputs(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, as_of=None,
+def report_inputs(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, as_of=None,
                   start_day=START_DAY, end_day=END_DAY, plants=None):
     """Typed readings, commitments (already limited to the plants and range), prices and plant list."""
-    if plants is None and portfolio_id is not None:
-        plants = portfolio.portfolio_plants(inputs.members(spark, root), portfolio_id)
+    if plants is None and portfolio is not None:
+        plants = portfolio_plants(inputs.members(spark, root), portfolio)
     codes = plants.select("plant") if plants is not None else None
     return (
         inputs.readings(spark, root, as_of),
@@ -101,34 +102,34 @@ def report_inputs(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, a
     )
 
 
-def position_report(spark: SparkSession, root: str, portfolio_id: str | None = MAIN_PORTFOLIO,
+def position_report(spark: SparkSession, root: str, portfolio: str | None = MAIN_PORTFOLIO,
                     start_day=START_DAY, end_day=END_DAY, variable=PRICE_VARIABLE, version=PRICE_VERSION,
                     keep_raw_amount: bool = False) -> DataFrame:
     """Valued daily position per portfolio plant over a date range."""
-    readings, commitments, records, plants = report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, records, plants = report_inputs(spark, root, portfolio, None, start_day, end_day)
     return build_position_report(readings, commitments, records, plants, start_day, end_day, variable, version,
                                  keep_raw_amount=keep_raw_amount)
 
 
-def position_report_strict(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def position_report_strict(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                            end_day=END_DAY) -> DataFrame:
     """The report without incomplete input rows and without plant-days lacking commitments."""
-    readings, commitments, records, plants = report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, records, plants = report_inputs(spark, root, portfolio, None, start_day, end_day)
     return build_position_report(readings, commitments, records, plants, start_day, end_day, strict=True)
 
 
-def position_report_preview(spark: SparkSession, root: str, portfolio_id=MAIN_PORTFOLIO, start_day=START_DAY,
+def position_report_preview(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                             end_day=END_DAY, n: int = 5) -> DataFrame:
     """The first rows of the unrounded report, ordered by plant, day and price."""
-    readings, commitments, records, plants = report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, commitments, records, plants = report_inputs(spark, root, portfolio, None, start_day, end_day)
     rep = build_position_report(readings, commitments, records, plants, start_day, end_day, rounded=False)
     return ordering.preview(rep, n)
 
 
-def position_report_as_of(spark: SparkSession, root: str, as_of="2024-07-15 00:00:00", portfolio_id=MAIN_PORTFOLIO,
+def position_report_as_of(spark: SparkSession, root: str, as_of="2024-07-15 00:00:00", portfolio=MAIN_PORTFOLIO,
                           start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """The report as it would have been computed at ``as_of``, from what had landed by then."""
-    readings, commitments, records, plants = report_inputs(spark, root, portfolio_id, as_of, start_day, end_day)
+    readings, commitments, records, plants = report_inputs(spark, root, portfolio, as_of, start_day, end_day)
     return build_position_report(readings, commitments, records, plants, start_day, end_day)
 
 
@@ -138,6 +139,6 @@ def all_portfolios_report(spark: SparkSession, root: str, start_day=START_DAY, e
     Totals are computed once per plant across all portfolios and then fanned
     out to each portfolio holding the plant.
     """
-    pairs = portfolio.all_portfolio_plants(inputs.members(spark, root))
+    pairs = all_portfolio_plants(inputs.members(spark, root))
     readings, commitments, records, _ = report_inputs(spark, root, None, None, start_day, end_day, plants=pairs)
     return build_position_report(readings, commitments, records, pairs, start_day, end_day)

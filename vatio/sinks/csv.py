@@ -8,11 +8,19 @@ from vatio.schemas import REPORT_COLUMNS, REPORT_HEADERS
 
 
 def plain_decimal(c: Column) -> Column:
-    """A double as plain decimal text with at most 10 decimals and at least one (no exponent)."""
-    text = c.cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(text, r"0+$", "")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed))
+    """A double's own shortest text, every digit kept, written without an exponent."""
+    # the lambda names the text once, so a long expression behind the column isn't repeated
+    return F.transform(F.array(c.cast("string")), lambda text: _without_exponent(text))[0]
+
+
+def _without_exponent(text: Column) -> Column:
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")  # the point stands after the first digit
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"), F.lit("."),
+                     F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def as_csv_columns(df: DataFrame, headers: dict[str, str] = REPORT_HEADERS) -> DataFrame:

@@ -9,6 +9,7 @@ written.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -50,7 +51,7 @@ _ROW_COLUMNS = [f.name for f in schemas.WORKBOOK_ROWS.fields]
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     pdf = pd.DataFrame.from_records(rows, columns=_ROW_COLUMNS)
     pdf["row_number"] = pdf["row_number"].astype("int32")
-    pdf["ts"] = pd.to_datetime(pdf["ts"])
+    pdf["ts"] = pd.Series(np.array([r[_ROW_COLUMNS.index("ts")] for r in rows], "datetime64[us]"))  # any year fits
     pdf["kwh"] = pdf["kwh"].astype("float64")
     return pdf
 

@@ -107,16 +107,7 @@ def read_first_sheet(content: bytes) -> tuple[list[tuple[int, dict[int, object]]
                 v = c.find(_M + "v")
                 if v is None or v.text is None:
                     continue
-                if kind == "s":
-                    cells[col_no] = shared[int(v.text)]
-                elif kind in ("str", "d"):
-                    cells[col_no] = v.text
-                elif kind == "b":
-                    cells[col_no] = v.text.strip() == "1"
-                elif kind == "e":
-                    continue
-                else:
-                    cells[col_no] = float(v.text)
+                cells[col_no] = _cell_value(kind, v.text, shared)
             if cells:
                 rows.append((row_no, cells))
             elem.clear()
@@ -125,11 +116,25 @@ def read_first_sheet(content: bytes) -> tuple[list[tuple[int, dict[int, object]]
     return rows, date1904
 
 
-def serial_to_datetime(serial: float, date1904: bool = False) -> dt.datetime:
-    """A spreadsheet date serial as a wall-clock time, rounded to the nearest second."""
+def _cell_value(kind: str, text: str, shared: list[str]):
+    """A stored cell as text, truth value or number; None for an error and for content that can't be read."""
+    if kind in ("str", "d"):
+        return text
+    if kind == "b":
+        return text.strip() == "1"
+    try:
+        return None if kind == "e" else shared[int(text)] if kind == "s" else float(text)
+    except (ValueError, IndexError):
+        return None
+
+
+def serial_to_datetime(serial: float, date1904: bool = False) -> dt.datetime | None:
+    """A spreadsheet date serial as a wall-clock time, rounded to the nearest second; None beyond the calendar."""
     epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
-    seconds = round(serial * 86400.0)
-    return epoch + dt.timedelta(seconds=seconds)
+    try:
+        return epoch + dt.timedelta(seconds=round(serial * 86400.0))
+    except (OverflowError, ValueError):
+        return None
 
 
 def as_text(value) -> str | None:

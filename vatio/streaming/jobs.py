@@ -16,7 +16,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from vatio import schemas
 from vatio.functions.money import round_half_even, trade_side, value_position
 from vatio.functions.time import day_start, hour_of
-from vatio.operators import joins, portfolio, totals
+from vatio.operators import joins, totals
+from vatio.operators.portfolio import filter_portfolio
 from vatio.plans import inputs, report
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, START_DAY
 from vatio.session import run_dir
@@ -174,10 +175,10 @@ def streaming_shortfall_alerts(spark: SparkSession, root: str, folder: str | Non
 
 # -- position updates ---------------------------------------------------------
 
-def run_position_updates(spark: SparkSession, root: str, folder: str, portfolio_id=MAIN_PORTFOLIO,
+def run_position_updates(spark: SparkSession, root: str, folder: str, portfolio=MAIN_PORTFOLIO,
                          start_day=START_DAY, end_day=END_DAY, max_files_per_trigger=None) -> None:
     """Keep report rows current per plant-day while commitment messages stream in."""
-    readings, _, records, plants = report.report_inputs(spark, root, portfolio_id, None, start_day, end_day)
+    readings, _, records, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     capacity = report.plant_days(readings, readings.limit(0).select(
         "plant", F.col("ts").alias("hour"), F.to_date("ts").alias("day"), "kwh"), plants, start_day, end_day)
     lookup = report.report_lookup(records, start_day, end_day)
@@ -186,7 +187,7 @@ def run_position_updates(spark: SparkSession, root: str, folder: str, portfolio_
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
     msgs = _usable_messages(stream)
     msgs = msgs.where((F.col("day") >= F.to_date(F.lit(start_day))) & (F.col("day") <= F.to_date(F.lit(end_day))))
-    msgs = portfolio.filter_portfolio(msgs, plants)
+    msgs = filter_portfolio(msgs, plants)
     updates = msgs.groupBy("plant", "day").applyInPandasWithState(
         st.latest_totals, st.TOTALS, st.STATE, "update", GroupStateTimeout.NoTimeout)
     cap = capacity.select("plant", "day", "capacity_kwh")
@@ -219,6 +220,7 @@ def streaming_position_updates(spark: SparkSession, root: str, folder: str | Non
 
 PRICE_LOG = ("query_day date, response_id bigint, fetched_at timestamp_ntz, rec_index int, ts timestamp_ntz, "
              "variable string, version string, price double")
+COUNTED_LOG = "query_day date, response_id bigint, fetched_at timestamp_ntz"
 STATUS_LOG = "response_id bigint, query_day date, fetched_at timestamp_ntz, http_status int, status string, records int"
 
 
@@ -226,10 +228,12 @@ def run_price_ingest(spark: SparkSession, root: str, folder: str, dataset=schema
                      max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "market_responses", max_files_per_trigger)
     records_log, status_log = Changelog(f"{folder}/records"), Changelog(f"{folder}/status")
+    counted_log = Changelog(f"{folder}/counted")  # also responses without records: they empty their day
 
     def write(batch: DataFrame, batch_id: int):
         status_log.write(prices.feed_status(batch, dataset), batch_id)
         counted = prices.counted_responses(batch, dataset).withColumnRenamed("query_start", "query_day")
+        counted_log.write(counted.select("query_day", "response_id", "fetched_at"), batch_id)
         recs = prices.price_records(batch, dataset).join(
             counted.select("response_id", "fetched_at"), "response_id")
         records_log.write(recs.select("query_day", "response_id", "fetched_at", "rec_index", "ts", "variable",
@@ -242,7 +246,8 @@ def read_price_table(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql.types import _parse_datatype_string
 
     rows = Changelog(f"{folder}/records").read(spark, _parse_datatype_string(PRICE_LOG))
-    best = rows.groupBy("query_day").agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
+    counted = Changelog(f"{folder}/counted").read(spark, _parse_datatype_string(COUNTED_LOG))
+    best = counted.groupBy("query_day").agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
     keep = best.select("query_day", F.col("_b.response_id").alias("response_id"))
     return rows.join(keep, ["query_day", "response_id"], "left_semi").dropDuplicates(
         ["response_id", "rec_index"]).select(*[f.name for f in schemas.PRICE_RECORDS.fields])
@@ -257,6 +262,7 @@ def streaming_price_ingest(spark: SparkSession, root: str, folder: str | None =
 
 # -- workbook ingest ----------------------------------------------------------
 
+READABLE_LOG = "file_name string, uploaded_at timestamp_ntz, file_id string"
 READING_LOG = ("file_name string, uploaded_at timestamp_ntz, file_id string, row_number int, plant string, "
                "unit string, ts timestamp_ntz, day date, kwh double")
 
@@ -264,6 +270,7 @@ READING_LOG = ("file_name string, uploaded_at timestamp_ntz, file_id string, row
 def run_workbook_ingest(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "capacity_workbooks", max_files_per_trigger)
     rows_log, rejected_log = Changelog(f"{folder}/readings"), Changelog(f"{folder}/rejected")
+    readable_log = Changelog(f"{folder}/readable")  # also uploads without rows: they replace earlier ones
 
     def write(batch: DataFrame, batch_id: int):
         meta = batch.select("file_id", "file_name", "uploaded_at")
@@ -272,6 +279,7 @@ def run_workbook_ingest(spark: SparkSession, root: str, folder: str, max_files_p
             F.to_date("ts").alias("day"), "kwh")
         rows_log.write(rows, batch_id)
         status = workbooks.upload_status(batch)
+        readable_log.write(status.where("readable").select("file_name", "uploaded_at", "file_id"), batch_id)
         rejected_log.write(status.where(~F.col("readable")).select(
             "file_id", F.lit("not_a_workbook").alias("reason")), batch_id)
 
@@ -282,7 +290,8 @@ def read_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql.types import _parse_datatype_string
 
     rows = Changelog(f"{folder}/readings").read(spark, _parse_datatype_string(READING_LOG))
-    best = rows.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "file_id")).alias("_b"))
+    readable = Changelog(f"{folder}/readable").read(spark, _parse_datatype_string(READABLE_LOG))
+    best = readable.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "file_id")).alias("_b"))
     keep = best.select(F.col("_b.file_id").alias("file_id"))
     return rows.join(keep, "file_id", "left_semi").dropDuplicates(["file_id", "row_number"]).select(
         *[f.name for f in schemas.CAPACITY_READINGS.fields])
