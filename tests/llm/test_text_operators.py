@@ -96,8 +96,9 @@ def test_one_document_of_each_class_stays(spark, docs, texts):
 
 def test_components_of_a_long_path(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (7, 7)]
-    found = components.components(spark.createDataFrame(edges, "a long, b long"))
-    assert rows_of(found) == sorted([(k, 0) for k in range(61)] + [(100, 100), (101, 100)], key=str)
+    with blocks.Scratch(spark) as scratch:
+        found = rows_of(components.components(spark.createDataFrame(edges, "a long, b long"), scratch))
+    assert found == sorted([(k, 0) for k in range(61)] + [(100, 100), (101, 100)], key=str)
 
 
 def expected_cuts(rows, span):

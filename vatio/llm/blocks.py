@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from vatio.session import run_dir
+from vatio.sinks.files import remove_own
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,6 +36,31 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that an operator writes on the way to its result; leaving the ``with`` block removes them.
+
+    The result must be written by then, as nothing can read these tables afterwards.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for path in self._paths:
+            remove_own(self._spark, path)
+
+    def table(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialise``, for as long as the block lasts."""
+        path = run_dir(self._spark, purpose)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def nullable(schema: StructType, more: str = "") -> StructType:
     """The columns of ``schema``, then those that ``more`` declares; any of them may hold nulls."""
     added = StructType.fromDDL(more) if more else []

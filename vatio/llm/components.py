@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, functions as F
 from vatio.llm import blocks
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, scratch: blocks.Scratch) -> DataFrame:
     """For every node of ``edges`` (a long, b long): node and component, its smallest reachable node.
 
+    The result is read from a table of ``scratch``.
+
     Alternating stars: every node links its larger neighbours, then its smaller ones, to the smallest node
     it knows. The rounds grow with the logarithm of the longest path, and each works on edges alone, so a
     node with very many neighbours is only a key that joins can split.
     """
-    stars = blocks.materialise(
+    stars = scratch.table(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     mark = _mark(stars)
     while True:
@@ -24,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        stars = blocks.materialise(small.select("e.*").where("a <> b").distinct(), "edges")
+        stars = scratch.table(small.select("e.*").where("a <> b").distinct(), "edges")
         before, mark = mark, _mark(stars)
         if mark == before:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -210,26 +210,41 @@ def cut_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     docs = docs.drop("kept", "cuts")
     row_key = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text")))
     texts = docs.select(row_key.alias("row_key"), "text").where(F.octet_length("text") >= span)
+    with blocks.Scratch(docs.sparkSession) as scratch:
+        by_row = blocks.materialise(_repeated_by_row(texts, span, scratch), "repeats")
+    schema = blocks.nullable(docs.schema, "kept binary, cuts array<struct<start: bigint, length: bigint>>")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks.text_slices(batch, "text", SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *_cut(part, span)], names=schema.names)
+
+    return (docs.withColumn("row_key", row_key).join(by_row, "row_key", "left").select(*docs.columns, "_starts")
+            .mapInArrow(cut, schema))
+
+
+def _repeated_by_row(texts: DataFrame, span: int, scratch: blocks.Scratch) -> DataFrame:
+    """``_starts`` of every row_key with repeated strings: first and last start of each stretch of them."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks.text_slices(batch, "text", SLICE_BYTES):
                 yield from _stretches(part, span)
 
-    found = blocks.materialise(texts.mapInArrow(
+    found = scratch.table(texts.mapInArrow(
         stretches, "row_key binary, first long, last long, anchor long, content long"), "stretches")
-    met = found.groupBy("anchor").agg(
-        F.min("content").alias("least"), F.max("content").alias("most"), F.count("*").alias("n")).where("n > 1")
-    shared = blocks.materialise(found.join(met, "anchor").select(*found.columns, (F.col("least") != F.col("most")).alias("mixed")),
-                                "shared")
+    # written, so that the join may split an anchor that very many texts share
+    met = scratch.table(found.groupBy("anchor").agg(
+        (F.min("content") != F.max("content")).alias("mixed"), F.count("*").alias("n")).where("n > 1").drop("n"), "anchors")
+    shared = scratch.table(found.join(met, "anchor").select(*found.columns, "mixed"), "shared")
     same, mixed = shared.where("not mixed"), shared.where("mixed")
     contents = mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "last")).alias("at"))
     crowded = contents.groupBy("anchor").agg((F.count("*") > MOST_SNIPPETS).alias("crowded"))
-    contents = blocks.materialise(contents.join(crowded, "anchor").select("anchor", "content", "copies", "crowded", "at.*"), "contents")
+    contents = scratch.table(contents.join(crowded, "anchor").select("anchor", "content", "copies", "crowded", "at.*"), "contents")
     wanted = contents.groupBy("row_key").agg(
         F.collect_list(F.struct("anchor", "content", "first", "last", "crowded")).alias("wanted"))
-    snippets = blocks.materialise(
+    snippets = scratch.table(
         texts.join(wanted, "row_key").select("text", "wanted").mapInArrow(
             lambda batches: _snippets(batches, span), "anchor long, content long, snippet binary, hashes array<bigint>")
         , "snippets")
@@ -244,16 +259,7 @@ def cut_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     starts = same.select("row_key", "first", "last").union(
         mixed.join(ranges, ["anchor", "content"]).select(
             "row_key", F.col("first") + F.col("low"), F.col("first") + F.col("high")))
-    by_row = starts.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
-    schema = blocks.nullable(docs.schema, "kept binary, cuts array<struct<start: bigint, length: bigint>>")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks.text_slices(batch, "text", SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *_cut(part, span)], names=schema.names)
-
-    return (docs.withColumn("row_key", row_key).join(by_row, "row_key", "left").select(*docs.columns, "_starts")
-            .mapInArrow(cut, schema))
+    return starts.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -140,6 +140,11 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     or one without a word has no links and is a class of its own. Repeated rows are copies of each other.
     The text keys are MD5 sums, the second that of the class's first document; they tell rows of one doc_id apart.
     """
+    with blocks.Scratch(docs.sparkSession) as scratch:
+        return blocks.materialise(_classes(docs, words, similarity, recall, scratch), "classes")
+
+
+def _classes(docs: DataFrame, words: int, similarity: float, recall: float, scratch: blocks.Scratch) -> DataFrame:
     bands, rows = choose_bands(similarity, recall)
     source = docs.select("doc_id", F.md5("text").alias("text_key"), "text")
     schema = blocks.nullable(source.drop("text").schema, "set_key binary, bands array<bigint>, grams binary")
@@ -151,31 +156,34 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
                     [part.column(0), part.column(1), *_sketches(part.column("text"), words, bands, rows)],
                     names=schema.names)
 
-    sketches = blocks.materialise(source.mapInArrow(sketch, schema), "sketches")
-    sets = blocks.materialise(
+    sketches = scratch.table(source.mapInArrow(sketch, schema), "sketches")
+    sets = scratch.table(
         sketches.where("set_key is not null").groupBy("set_key")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("first_row"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
     banded = sets.select("node", F.posexplode("bands").alias("band", "hash")).select(
         "node", F.xxhash64("band", "hash").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
-    near = components(banded.join(shared, "bucket").select(F.col("node").alias("a"), "b"))
+    near = components(banded.join(shared, "bucket").select(F.col("node").alias("a"), "b"), scratch)
 
     members = near.join(sets.select("node", "set_key", "copies"), "node")
     full = members.join(sketches.select("set_key", "grams"), "set_key").groupBy("node").agg(
         F.first("component").alias("component"), F.first("copies").alias("copies"), F.first("grams").alias("grams"))
-    full = blocks.materialise(full, "candidates")
-    parts = full.groupBy("component").agg(F.greatest(
+    full = scratch.table(full, "candidates")
+    parts = scratch.table(full.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.length("grams")) / (4 * BLOCK_GRAMS))).cast("int").alias("parts"))
-    paired = (full.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        .where("parts > 1"), "parts")
+    paired = (full.join(parts, "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "node", "copies", "grams"))
-    verified = blocks.materialise(
-        paired.groupBy("component", "low", "high").applyInArrow(
+    # dealt by all three keys: a join on the component alone would leave a large component's blocks in one task
+    verified = scratch.table(
+        paired.repartition("component", "low", "high").groupBy("component", "low", "high").applyInArrow(
             lambda table: _verify(table, similarity), "node long, links long, reach long"), "links")
     linked = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = components(verified.select(F.col("node").alias("a"), F.col("reach").alias("b")))
+    joined = components(verified.select(F.col("node").alias("a"), F.col("reach").alias("b")), scratch)
     classes = (sets.select("set_key", "node", "copies", "first_row").join(linked, "node", "left")
                .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     named = classes.groupBy("component").agg(F.min("first_row").alias("class"))
