@@ -1,26 +1,34 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from vatio import schemas
 from vatio.plans import publish, report
-from vatio.sinks.csv import as_csv_columns
+from vatio.sinks.csv import as_lines, shortest_number
 from vatio.sinks.tables import read_table
 
 
-def test_csv_formatting(spark):
+def test_csv_lines(spark):
     rows = [
         ("GVIO", dt.date(2024, 7, 9), 12345678.0, 24345678.0, -12000000.0, 250.46, -3005.47, "Compra"),
-        ("CHVR", dt.date(2024, 7, 9), 1000.0, None, None, 250.46, None, "Vender"),
-        ('A"B,C', dt.date(2024, 7, 10), 0.0001, 0.5, -0.4999, None, 0.0, "Vender"),
+        ("CHVR", dt.date(2024, 7, 9), 1e16, None, None, 250.46, None, "Vender"),
+        ('A"B,C', dt.date(2024, 7, 10), 0.0001, 0.00001, -0.4999, None, -0.0, "Vender"),
+        (" x ", None, 2e23, 9007199254740993.0, 0.1 + 0.2, None, 1.5e-7, ""),
+    ]
+    assert [r.line for r in as_lines(spark.createDataFrame(rows, schemas.REPORT)).collect()] == [
+        "GVIO,2024-07-09,12345678.0,24345678.0,-12000000.0,250.46,-3005.47,Compra",
+        "CHVR,2024-07-09,1e+16,,,250.46,,Vender",
+        '"A""B,C",2024-07-10,0.0001,1e-05,-0.4999,,0.0,Vender',
+        " x ,,2e+23,9007199254740992.0,0.30000000000000004,,1.5e-07,",
     ]
-    df = spark.createDataFrame(rows, schemas.REPORT)
-    out = as_csv_columns(df).collect()
-    assert out[0].asDict() == {
-        "CodigoPlanta": "GVIO", "Fecha": "2024-07-09", "Capacidad (Kwh)": "12345678.0",
-        "Compromiso (Kwh)": "24345678.0", "Consolidado (Kwh)": "-12000000.0", "Valor": "250.46",
-        "Compromisos_MMCOP": "-3005.47", "Operación": "Compra"}
-    assert out[1]["Compromiso (Kwh)"] is None
-    assert out[2]["Capacidad (Kwh)"] == "0.0001" and out[2]["Compromisos_MMCOP"] == "0.0"
+
+
+def test_numbers_keep_every_digit(spark):
+    values = [0.0, -0.5, 1234567.25, 12345678.125, -1e10, 1.5e300, 1e-7, -1.2345678901234567e-5, 123456789.12345679, 0.1, None]
+    found = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(shortest_number("v")).collect()]
+    assert [None if t is None else float(t) for t in found] == values
+    assert found[4] == "-10000000000.0"
 
 
 def test_publish_writes_one_ordered_file(spark, mid_root, scratch):
@@ -36,6 +44,8 @@ def test_publish_writes_one_ordered_file(spark, mid_root, scratch):
     assert len(lines) - 1 == second.row_count == report.position_report(spark, small_root).count()
     keys = [(line.split(",")[0], line.split(",")[1], float(line.split(",")[5] or "-inf")) for line in lines[1:]]
     assert keys == sorted(keys)
+    exported = {r.line_number: r.line for r in publish.report_csv_export(spark, small_root).collect()}
+    assert [exported[k] for k in range(1, len(exported) + 1)] == lines
 
 
 def test_publish_refuses_missing_price_days(spark, small_root, scratch):
@@ -53,6 +63,15 @@ def test_progress_stops_at_first_failure(spark, small_root, mid_root, scratch):
     assert ok == ["ok"] * 5 and os.path.exists(os.path.join(scratch, "position_report.csv"))
 
 
+def test_progress_names_the_stage_that_fails(spark, mid_root, scratch, monkeypatch):
+    fails = F.raise_error(F.lit("made up for this test")).cast("double")
+    monkeypatch.setattr(report, "position_report", lambda *args: spark.createDataFrame(
+        [("A", None, 1.0, 1.0, 0.0, 1.0, 0.0, "Vender")], schemas.REPORT).withColumn("price", fails))
+    stages = [tuple(r)[1:] for r in publish.run_stages(spark, mid_root, scratch).collect()]
+    assert stages[-1] == ("transform", "error") and len(stages) == 4
+    assert os.listdir(scratch) == []
+
+
 def _report_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 

@@ -8,11 +8,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from vatio import schemas
 from vatio.plans import feeds, portfolios, positions, publish, report
-from vatio.sinks.csv import plain_decimal
 from vatio.sources import xlsx
 from vatio.streaming import jobs
 
@@ -29,13 +27,6 @@ def test_ingest_without_rows_gives_an_empty_table(spark, small_root, scratch):
     assert found.count() == 0 and found.columns == schemas.PRICE_RECORDS.names
 
 
-def test_plain_decimals_keep_every_digit(spark):
-    values = [0.0, -0.5, 1234567.25, 12345678.125, -1e10, 1.5e300, 1e-7, -1.2345678901234567e-5, 123456789.12345679, 0.1, None]
-    found = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_decimal(F.col("v"))).collect()]
-    assert [None if t is None else float(t) for t in found] == values
-    assert not any("E" in t for t in found if t)
-
-
 def test_cells_that_cannot_be_read_are_null():
     assert xlsx._cell_value("n", "12,5", []) is None and xlsx._cell_value("s", "9", ["a"]) is None
     assert xlsx._cell_value("n", "12.5", []) == 12.5

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F, types as T
 
 from vatio import schemas
 from vatio.operators import prices as price_ops
@@ -72,22 +72,25 @@ def feed_check(spark: SparkSession, root: str, start_day, end_day) -> str | None
     return None
 
 
-def write_single_csv(spark: SparkSession, rep: DataFrame, directory: str, name: str) -> int:
-    """Write the report as ``directory/name`` (one UTF-8 file) and return the row count.
-
-    Rows are written to a new staging folder beside the target and the one
-    part file is then moved over the target, so readers see the previous
-    file or the new one, never a partial file.
-    """
+def stage_file(spark: SparkSession, rep: DataFrame, directory: str) -> tuple[str, int]:
+    """Write the report as one file in a new staging folder below ``directory``; the folder and the row count."""
     files.make_dirs(spark, directory)
     staging = f"{directory}/.staging-{uuid.uuid4().hex[:12]}"
     obs = Observation("published")
-    observed = rep.observe(obs, F.count(F.lit(1)).alias("rows"))
-    csv_sink.write_report_csv(observed, staging, single_file=True)
-    part = files.single_part_file(spark, staging, ".csv")
-    files.replace_file(spark, part, f"{directory}/{name}")
-    files.remove_own(spark, staging)
-    return int(obs.get["rows"])
+    try:
+        csv_sink.write_report_csv(rep.observe(obs, F.count(F.lit(1)).alias("rows")), staging)
+    except Exception:
+        files.remove_own(spark, staging)
+        raise
+    return staging, int(obs.get["rows"])
+
+
+def publish_file(spark: SparkSession, staging: str, directory: str, name: str) -> None:
+    """Move the staged file over ``directory/name``: readers see the previous file or the new one."""
+    try:
+        files.replace_file(spark, files.single_part_file(spark, staging, ".txt"), f"{directory}/{name}")
+    finally:
+        files.remove_own(spark, staging)
 
 
 def _receipt(spark: SparkSession, status, registered_at, path, rows, reason) -> DataFrame:
@@ -101,7 +104,8 @@ def publish_report(spark: SparkSession, root: str, directory: str, name: str = "
     if reason is not None:
         return _receipt(spark, "failed", None, None, 0, reason)
     rep = report.position_report(spark, root, portfolio, start_day, end_day)
-    rows = write_single_csv(spark, rep, directory, name)
+    staging, rows = stage_file(spark, rep, directory)
+    publish_file(spark, staging, directory, name)
     return _receipt(spark, "published", dt.datetime.now(), f"{directory}/{name}", rows, None)
 
 
@@ -111,18 +115,36 @@ def position_report_publish(spark: SparkSession, root: str, directory: str | Non
     return publish_report(spark, root, directory or run_dir(spark, "published"), name, **params)
 
 
+def report_csv_export(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
+                      end_day=END_DAY) -> DataFrame:
+    """The text of the published file, line by line, to check a file against.
+
+    Lines are numbered within each plant, after the lines of the plants before it, so no task holds them all.
+    """
+    shared_dir(spark)
+    lines = csv_sink.as_lines(report.position_report(spark, root, portfolio, start_day, end_day)).checkpoint()
+    before = Window.orderBy("plant").rowsBetween(Window.unboundedPreceding, -1)  # one row for each plant
+    offsets = lines.groupBy("plant").agg(F.count("*").alias("n")).select(
+        "plant", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("plant").orderBy(*[F.asc_nulls_first(c) for c in csv_sink.LINE_ORDER[1:]], "line")
+    numbered = lines.join(offsets, "plant").select(
+        (F.row_number().over(within) + F.col("before") + 1).alias("line_number"), "line")
+    header = spark.range(1, 2).select(F.col("id").alias("line_number"), F.lit(csv_sink.header_line()).alias("line"))
+    return header.union(numbered)
+
+
 def run_stages(spark: SparkSession, root: str, directory: str, name: str = "position_report.csv",
                portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """The daily job as a sequence of stages, stopping at the first failing one."""
     state: dict = {}
 
     def transform():
-        state["report"] = report.position_report(spark, root, portfolio, start_day, end_day)
-        state["report"].schema  # resolves the plan, so analysis errors surface here
+        rep = report.position_report(spark, root, portfolio, start_day, end_day)
+        state["staging"], _ = stage_file(spark, rep, directory)
         return True
 
     def publish():
-        write_single_csv(spark, state["report"], directory, name)
+        publish_file(spark, state["staging"], directory, name)
         return True
 
     stages = [

@@ -13,7 +13,7 @@ lookup is joined last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vatio import schemas
 from vatio.functions.money import round_half_even, trade_side, value_position
@@ -142,3 +142,36 @@ def all_portfolios_report(spark: SparkSession, root: str, start_day=START_DAY, e
     pairs = all_portfolio_plants(inputs.members(spark, root))
     readings, commitments, records, _ = report_inputs(spark, root, None, None, start_day, end_day, plants=pairs)
     return build_position_report(readings, commitments, records, pairs, start_day, end_day)
+
+
+def left_over_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Report rows that only one side has, with ``is_old``; equal rows cancel one for one.
+
+    Energy is compared to the millionth of a kWh, so sums that differ by the order of adding are equal.
+    """
+    energy = {c: F.round(c, 6) for c in ("capacity_kwh", "commitment_kwh", "net_kwh")}
+    counted = (old.withColumn("n", F.lit(1)).unionByName(new.withColumn("n", F.lit(-1))).withColumns(energy)
+               .groupBy(*schemas.REPORT_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0"))
+    return counted.select(*schemas.REPORT_COLUMNS, (F.col("n") > 0).alias("is_old"),
+                          F.explode(F.sequence(F.lit(1), F.abs("n"))).alias("copy")).drop("copy")
+
+
+def position_report_diff(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY,
+                         old_as_of="2024-07-22 00:00:00", new_as_of=None) -> DataFrame:
+    """What late data changed in the report between two moments; no ``new_as_of`` takes all that has landed."""
+    old, new = (position_report_as_of(spark, root, moment, portfolio, start_day, end_day) for moment in (old_as_of, new_as_of))
+    return changed_rows(left_over_rows(old, new))
+
+
+def changed_rows(rows: DataFrame) -> DataFrame:
+    """Old and new rows of a plant-day side by side, matched in order of price, amount and operation."""
+    values = [c for c in schemas.REPORT_COLUMNS if c not in ("plant", "day")]
+    order = ["price", "amount_mcop", "operation", "capacity_kwh", "commitment_kwh"]
+    numbered = rows.withColumn("seq", F.row_number().over(
+        Window.partitionBy("plant", "day", "is_old").orderBy(*[F.asc_nulls_first(c) for c in order])))
+    sides = numbered.groupBy("plant", "day", "seq").agg(
+        F.max(F.when(F.col("is_old"), F.struct(*values))).alias("old"),
+        F.max(F.when(~F.col("is_old"), F.struct(*values))).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides.select("plant", "day", "seq", change.alias("change"),
+                        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in values for side in ("old", "new")])

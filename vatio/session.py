@@ -56,8 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="vatio-shared-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path.rstrip("/")
 
 

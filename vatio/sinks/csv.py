@@ -1,61 +1,51 @@
-"""The report as CSV text: Spanish headers, plain decimals, empty fields for nulls."""
+"""The report as CSV text: Spanish headers, shortest numbers, empty fields for nulls."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from vatio.schemas import REPORT_COLUMNS, REPORT_HEADERS
 
+#: The order of the published rows; nulls come first.
+LINE_ORDER = ["plant", "day", "price", "amount_mcop", "operation"]
 
-def plain_decimal(c: Column) -> Column:
-    """A double's own shortest text, every digit kept, written without an exponent."""
-    # the lambda names the text once, so a long expression behind the column isn't repeated
-    return F.transform(F.array(c.cast("string")), lambda text: _without_exponent(text))[0]
-
-
-def _without_exponent(text: Column) -> Column:
-    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
-    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")  # the point stands after the first digit
-    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"), F.lit("."),
-                     F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0"))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
-
-
-def as_csv_columns(df: DataFrame, headers: dict[str, str] = REPORT_HEADERS) -> DataFrame:
-    """Every column formatted as text and renamed to its header."""
-    cols = []
-    for f in df.schema.fields:
-        if f.name not in headers:
-            continue
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = plain_decimal(c)
-        elif isinstance(f.dataType, T.DateType):
-            c = F.date_format(c, "yyyy-MM-dd")
-        else:
-            c = c.cast("string")
-        cols.append(c.alias(headers[f.name]))
-    return df.select(*cols)
-
-
-def write_report_csv(df: DataFrame, path: str, headers: dict[str, str] = REPORT_HEADERS, single_file: bool = False) -> None:
-    """Write the report as CSV at ``path`` (a new folder): header line, UTF-8, quotes doubled.
-
-    With ``single_file`` the rows pass through one task, ordered by plant,
-    day and price; otherwise each task writes its own part file.
+
+@F.pandas_udf(T.StringType())
+def shortest_number(values: pd.Series) -> pd.Series:
+    """The fewest digits that read back as the same double: 60000.0, -0.25, 1e+16, 1e-05; null for null and NaN.
+
+    The JVM's own text may have a digit too many, so this runs in Python, on the report's few rows.
     """
-    cols = [c for c in REPORT_COLUMNS if c in df.columns]
-    if single_file:
-        keyed = df.select(*cols, F.col("plant").alias("_k1"), F.col("day").alias("_k2"), F.col("price").alias("_k3"))
-        keyed = keyed.repartition(1).sortWithinPartitions("_k1", "_k2", F.col("_k3").asc_nulls_first())
-        out = as_csv_columns(keyed, headers)
+    return values.map(lambda x: repr(float(x) + 0.0), na_action="ignore").astype(object).where(values.notna(), None)
+
+
+def _field(c: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        text = shortest_number(c)
+    elif isinstance(kind, T.DateType):
+        text = F.date_format(c, "yyyy-MM-dd")
     else:
-        out = as_csv_columns(df.select(*cols), headers)
-    (out.write.mode("errorifexists")
-        .option("header", True).option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8").option("lineSep", "\n")
-        .csv(path))
+        text = c.cast("string")
+        text = F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def header_line() -> str:
+    return ",".join(REPORT_HEADERS[c] for c in REPORT_COLUMNS)
+
+
+def as_lines(report: DataFrame) -> DataFrame:
+    """Every report row as ``line``, its CSV record, beside the columns that order it."""
+    fields = [_field(F.col(c), report.schema[c].dataType) for c in REPORT_COLUMNS]
+    return report.select(*LINE_ORDER, F.concat_ws(",", *fields).alias("line"))
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write the report as one UTF-8 file in the new folder ``path``: the header, then the rows in order."""
+    lines = as_lines(report).withColumn("header", F.lit(False))
+    header = report.sparkSession.range(1).select(
+        *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in LINE_ORDER],
+        F.lit(header_line()).alias("line"), F.lit(True).alias("header"))
+    order = [F.desc("header"), *[F.asc_nulls_first(c) for c in LINE_ORDER], "line"]
+    lines.unionByName(header).repartition(1).sortWithinPartitions(*order).select("line").write.text(path, lineSep="\n")

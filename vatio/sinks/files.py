@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -45,25 +47,19 @@ def single_part_file(spark: SparkSession, folder: str, suffix: str) -> str:
 
 
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` over ``dst`` so that readers see the old or the new file, never a partial one.
-
-    On a local file system this is one atomic ``rename(2)``. Other file
-    systems have no atomic replace; there the earlier file is removed right
-    before the rename.
-    """
-    import os
-
-    local_src = src[5:] if src.startswith("file:") else src
-    local_dst = dst[5:] if dst.startswith("file:") else dst
-    if "://" not in local_src and "://" not in local_dst:
-        os.replace(local_src, local_dst)
-        return
+    """Move ``src`` over ``dst`` in one rename, so that readers see the old or the new file, never a partial one."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not move {src} to {dst}")
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local rename would leave a checksum file beside the target
+        os.replace(s.toUri().getPath(), d.toUri().getPath())
+        return
+    context = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(s, d, options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
