@@ -334,6 +334,12 @@ def test_texts_without_letters_have_no_language(docs, spark, mid_root):
     assert [found[k] for k in (1, 2, 3)] == ["und"] * 3 and found[4] == "en" and found[5] != "und"
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    rows = [(1, "the of and", None), (2, "日本", None), (3, "12 — … 34", None), (4, "", None), (5, None, None)]
+    kept = language.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert rows_of(kept) == rows[:2]
+
+
 def test_empty_tables(spark, empty):
     assert similar.similar_classes(empty).count() == 0
     assert repeats.cut_repeats(empty).count() == 0

@@ -259,6 +259,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents without a language: those with no text or no letter."""
+    """Leave out documents without a language: those with no text or no letter.
+
+    A text with a letter stays even if no document is labelled, when the model knows no language to name.
+    """
     model = fit_language_model(docs)
-    return label_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    written = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return label_languages(docs, model).where(written).select(*docs.columns)
