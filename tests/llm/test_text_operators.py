@@ -234,6 +234,13 @@ def test_scores_match_counting_every_n_gram(docs, texts):
         assert all(abs(a[2] - b[2]) < 1e-3 for a, b in zip(sorted(found), sorted(expected)))
 
 
+def test_wording_odd_only_over_three_words_scores_lower(spark):
+    said = ["we eat fish", "they eat meat"]
+    rows = [(k, said[k % 2]) for k in range(20)] + [(20, "we eat meat")]
+    found = {r.doc_id: r.log_score for r in fluency.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[20] < found[1] - 0.5
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16)).astype(np.float32)

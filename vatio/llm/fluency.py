@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vatio.llm import blocks
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 SHARE_BYTES = 8 << 20
 TABLE_BYTES = 16 << 20
