@@ -234,6 +234,16 @@ def test_scores_match_counting_every_n_gram(docs, texts):
         assert all(abs(a[2] - b[2]) < 1e-3 for a, b in zip(sorted(found), sorted(expected)))
 
 
+def test_very_long_white_space_is_tokenised(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 1_200_000 + "b", "a" + "\n" * 1_600_000 + "b"]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.read_definition())
+    found = {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    tokenizer = Tokenizer.from_file(packing.tokenizer_path())
+    assert found == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
+
+
 def test_wording_odd_only_over_three_words_scores_lower(spark):
     said = ["we eat fish", "they eat meat"]
     rows = [(k, said[k % 2]) for k in range(20)] + [(20, "we eat meat")]

@@ -8,7 +8,6 @@ planned places by their rank among pieces of the same length.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +21,6 @@ from vatio.llm import blocks
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 4 << 20
 
 
@@ -31,20 +29,11 @@ def tokenizer_path() -> str:
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(definition: str):
-    """A fast encoder with the vocabulary of a byte-level BPE tokenizer, given as its JSON definition.
+def text_encoder(definition: str):
+    """The tokenizer that a JSON definition describes."""
+    from tokenizers import Tokenizer
 
-    Token ids are merge ranks in such files, and their strings write each byte as one printable character.
-    """
-    import tiktoken
-
-    spec = json.loads(definition)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return Tokenizer.from_str(definition)
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
@@ -57,12 +46,13 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(definition)
+        encoder = text_encoder(definition)
         for batch in batches:
             for part in blocks.text_slices(batch, "text", SLICE_BYTES):
                 doc, piece, start, length, ids = [], [], [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end], f"<u{id_bytes}")
+                    encoded, = encoder.encode_batch_fast([text or ""], add_special_tokens=False)  # without offsets
+                    tokens = np.array([*encoded.ids, end], f"<u{id_bytes}")
                     cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
                     for k, (at, to) in enumerate(zip(cuts, cuts[1:])):
                         doc.append(doc_id), piece.append(k), start.append(at), length.append(to - at)
