@@ -351,6 +351,17 @@ def test_texts_without_letters_have_no_language(docs, spark, mid_root):
     assert [found[k] for k in (1, 2, 3)] == ["und"] * 3 and found[4] == "en" and found[5] != "und"
 
 
+def test_more_than_128_languages(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(150):  # made-up languages, each with words of its own
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)]
+        rows.append((k, " ".join(rng.choices(words, k=700 if k == 140 else 60)), f"x{k:03}"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.label_languages(frame, language.fit_language_model(frame)).collect()
+    assert [(r.lang_pred, [s.lang for s in r.spans]) for r in found] == [(r.lang, [r.lang]) for r in found]
+
+
 def test_unlabelled_documents_with_a_letter_stay(spark):
     rows = [(1, "the of and", None), (2, "日本", None), (3, "12 — … 34", None), (4, "", None), (5, None, None)]
     kept = language.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")

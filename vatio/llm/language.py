@@ -26,6 +26,7 @@ RULED_OUT = -100.0
 SLICE_BYTES = 1 << 20
 SPANS = pa.list_(pa.struct([("first_word", pa.int64()), ("lang", pa.string())]))
 STRETCH_WORDS = 512
+MOST_ENTRIES = 16
 
 # First code point of each script's range; the range ends where the next one begins.
 SCRIPT_RANGES = [
@@ -132,23 +133,25 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
 
     ``scores`` has a row for each word; row r's words are ``first[r]`` up to ``first[r + 1]``. Long rows
     are solved in stretches for every possible label before them, all stretches step by step together.
+    With more than ``MOST_ENTRIES`` labels that would take too much memory, and long rows stay whole.
     """
     n, k = scores.shape
     sizes = np.diff(first)
-    pieces = -(-sizes // STRETCH_WORDS)
+    stretch = STRETCH_WORDS if k <= MOST_ENTRIES else max(STRETCH_WORDS, int(sizes.max(initial=0)))
+    pieces = -(-sizes // stretch)
     row = np.repeat(np.arange(len(sizes)), pieces)
     within = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = first[row] + within * STRETCH_WORDS
-    length = np.minimum(STRETCH_WORDS, first[row + 1] - begin)
+    begin = first[row] + within * stretch
+    length = np.minimum(stretch, first[row + 1] - begin)
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
-    active = np.searchsorted(-length, -np.arange(1, STRETCH_WORDS + 1), side="right")
+    active = np.searchsorted(-length, -np.arange(1, stretch + 1), side="right")
     single = pieces.max(initial=0) <= 1
     entries = 1 if single else k  # which label came before the stretch; unneeded when no row has two
     total = np.zeros((len(begin), entries, k), np.float32)
     if not single:
         total -= penalty * (1 - np.eye(k, dtype=np.float32))
-    came = np.zeros((n, entries, k), np.int8)
+    came = np.zeros((n, entries, k), np.int16)
     for step in range(int(length.max(initial=0))):
         live = active[step]
         now, word = total[:live], begin[:live] + step
@@ -156,7 +159,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
             best = now.argmax(axis=2)
             top = now.max(axis=2, keepdims=True) - np.float32(penalty)
             stay = now >= top
-            came[word] = np.where(stay, np.arange(k, dtype=np.int8), best[..., None])
+            came[word] = np.where(stay, np.arange(k, dtype=np.int16), best[..., None])
             np.maximum(now, top, out=now)
         now += scores[word][:, None, :]
     at = np.argsort(order)
@@ -166,7 +169,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
         last = total[:, 0].argmax(axis=1)
     else:
         _join_stretches(total, at, pieces, last, entry)
-    labels = np.zeros(n, np.int8)
+    labels = np.zeros(n, np.int16)
     for step in range(int(length.max(initial=0)) - 1, -1, -1):
         live = active[step]
         word = begin[:live] + step
@@ -202,7 +205,7 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Arr
     gram, at, script, first, ascii_letters = _words(texts)
     rows, k = len(texts), len(model.languages)
     names = pa.array([*model.languages, UNKNOWN], pa.string())
-    labels, share = np.zeros(len(at), np.int8), np.zeros((rows, max(k, 1)))
+    labels, share = np.zeros(len(at), np.int16), np.zeros((rows, max(k, 1)))
     row = np.repeat(np.arange(rows), np.diff(first))
     if len(at) and k:
         scores = np.stack([np.add.reduceat(model.grams[:, j].take(gram), at) for j in range(k)], axis=1)
