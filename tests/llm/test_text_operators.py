@@ -296,6 +296,24 @@ def test_licences_in_other_spellings(spark):
     assert rows_of(found) == [(1, "MIT", True, 0), (2, "MIT", False, 1), (3, "Apache-2.0", True, 1)]
 
 
+def stated_by(spark, texts):
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                                   blocks.small_table(spark, licences.LICENCES, ["licence", "text"]))
+    stated = {r.doc_id: r.licence for r in found.where("whole_text").collect()}
+    return [stated.get(k) for k in range(len(texts))]
+
+
+def test_full_licence_texts_are_known(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    names = sorted(name.removesuffix(".txt") for name in os.listdir(folder))
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0"} <= set(names)
+    texts = [open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in names]
+    bsd = texts[names.index("BSD-3-Clause")].replace("the copyright holder nor", "Nobody Inc. nor")
+    assert stated_by(spark, [*texts, "The MIT License (MIT)\n\nCopyright (c) 2020 Nobody\n\n" + licences.MIT_TEXT,
+                             "BSD 3-Clause License\n\nCopyright Nobody Inc.\nAll rights reserved.\n\n" + bsd]) == [
+        *names, "MIT", "BSD-3-Clause"]
+
+
 def test_chat_round_trip_and_mask():
     definition = packing.read_definition()
     tokenizer, rng = chat.offset_tokenizer(definition), random.Random(5)

@@ -6,6 +6,9 @@ count. All of it is DataFrame operations.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vatio.llm import blocks
@@ -21,6 +24,12 @@ SPELLINGS = [
     (r"\bmerchantibility\b", "merchantability"),
 ]
 
+# The same for words that may stand on two lines, and for what licensors fill in; these hold for whole texts.
+WHOLE_SPELLINGS = [pair for pair in SPELLINGS if " " in pair[0]] + [
+    (r"\bneither the name .{1,200}? may be used to endorse\b", "neither name may be used to endorse"),
+    (r"\bcopyright owner or contributors\b", "copyright holder or contributors"),
+]
+
 MIT_TEXT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated \
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the \
@@ -45,14 +54,10 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF \
 THIS SOFTWARE."""
 
-LICENCES = [
-    ("MIT", MIT_TEXT),
-    ("MIT", "MIT License " + MIT_TEXT),
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC_TEXT),
-    ("ISC", "ISC License " + ISC_TEXT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -64,10 +69,41 @@ LICENCES = [
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
 ]
 
+# Usual headings of texts that have none of their own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "Modified BSD License", "BSD License", "The BSD License"],
+    "CC-BY-3.0": ["Creative Commons Legal Code"],
+    "CC-BY-SA-4.0": ["Creative Commons"],
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts: with and without a title, clause numbers (BSD) and advice after the terms."""
+    texts = [("MIT", MIT_TEXT), ("ISC", ISC_TEXT)]
+    for file in sorted(resources.files("vatio.llm").joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        texts.append((licence, text))
+        if END_OF_TERMS in text:
+            terms = text[: text.index(END_OF_TERMS)]
+            texts += [(licence, terms), (licence, terms + END_OF_TERMS)]
+        if licence.startswith("BSD"):
+            texts.append((licence, re.sub(r"(?m)^ *[0-9]\. ", "", text)))
+    return texts + [(licence, f"{title}\n{text}") for licence, text in texts for title in TITLES.get(licence, ())]
+
+
+LICENCES = NOTICES + full_texts()
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form; copyright lines and empty ones are left out."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    plain = F.regexp_replace(
+        F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©|all rights reserved[^\p{L}\p{N}\n]*$)[^\n]*$", "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     joined = F.array_join(lines, "\n")
@@ -76,6 +112,14 @@ def canonical_lines(text: Column) -> Column:
     return F.split(joined, "\n")
 
 
+def whole_digest(lines: Column) -> Column:
+    """Digest of canonical lines as one text, wherever it is wrapped."""
+    joined = F.array_join(lines, " ")
+    for pattern, instead in WHOLE_SPELLINGS:
+        joined = F.regexp_replace(joined, pattern, instead)
+    return F.md5(joined)
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Rows (doc_id, licence, whole_text, n_lines) for the licences that ``docs`` (doc_id, text) state.
 
@@ -83,12 +127,11 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     lines is; ``n_lines`` counts those lines. Null and empty texts state none, and empty known texts are
     never stated. Rows with the same doc_id are taken as one document.
     """
-    whole = lambda lines: F.md5(F.array_join(lines, " "))
-    digests = known.select("licence", whole(canonical_lines(F.col("text"))).alias("digest")).where(
+    digests = known.select("licence", whole_digest(canonical_lines(F.col("text"))).alias("digest")).where(
         F.col("digest") != F.md5(F.lit(""))).distinct()
     lines = docs.where("text is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     stated = lines.select("doc_id", F.explode(F.concat(
-        F.array(F.struct(whole("lines").alias("digest"), F.lit(True).alias("whole"))),
+        F.array(F.struct(whole_digest(F.col("lines")).alias("digest"), F.lit(True).alias("whole"))),
         F.transform("lines", lambda line: F.struct(F.md5(line).alias("digest"), F.lit(False).alias("whole"))))).alias("s"))
     return (stated.select("doc_id", "s.*").join(digests, "digest").groupBy("doc_id", "licence")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")))
