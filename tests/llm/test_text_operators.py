@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -314,6 +315,15 @@ def test_full_licence_texts_are_known(spark):
         *names, "MIT", "BSD-3-Clause"]
 
 
+def test_licences_at_any_wrap_width(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    apache = open(os.path.join(folder, "Apache-2.0.txt"), encoding="utf-8").read()
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+    heads = ["Copyright 2020 Nobody", "(c) 2020 Nobody", "© Nobody", "Copyright Nobody and others", "(c) Nobody Inc.", "copyright nobody"]
+    mit = [f"{heads[k % 6]}\n\n" + wrap(licences.MIT_TEXT, k) for k in range(30, 130)]
+    assert stated_by(spark, mit + [wrap(apache, k) for k in range(50, 130)]) == ["MIT"] * 100 + ["Apache-2.0"] * 80
+
+
 def test_chat_round_trip_and_mask():
     definition = packing.read_definition()
     tokenizer, rng = chat.offset_tokenizer(definition), random.Random(5)

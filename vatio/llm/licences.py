@@ -30,6 +30,19 @@ WHOLE_SPELLINGS = [pair for pair in SPELLINGS if " " in pair[0]] + [
     (r"\bcopyright owner or contributors\b", "copyright holder or contributors"),
 ]
 
+# Words that follow "copyright" in the sentences of licences; another word there is a holder's name.
+SENTENCE_WORDS = (
+    "also|and|are|as|convention|disclaimer|doctrines|for|holders?|if|in|including|interests?|is|laws?|licen[cs]es?|like|line|"
+    "more|notices?|of|on|or|owners?|ownership|patents?|permission|protection|resulting|rights?|statements?|status|then|those|"
+    "to|treaty|under|where")
+_GAP = r"[^\p{L}\p{N}\n]*"
+# "(c)" also numbers clauses, so it needs a year, or a line of capitalised words
+COPYRIGHT_LINE = (
+    rf"(?m)^{_GAP}(?:©|(?i:copyright)\b *:? *(?i:\(c\)|©)|(?i:copyright)\b{_GAP}[0-9]{{4}}"
+    rf"|(?i:copyright)\b{_GAP}(?!(?i:{SENTENCE_WORDS})\b|the\b|THE\b)\p{{L}}|\([cC]\){_GAP}[0-9]{{4}}"
+    r"|\([cC]\) +(?=\p{Lu}[^\n]*\p{Ll})(?![^\n]*(?<![\p{L}\p{N}])(?!(?:and|by|contributors|for|of|others|the)\b)\p{Ll})"
+    rf"|(?i:all rights reserved){_GAP}$)[^\n]*$")
+
 MIT_TEXT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated \
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the \
@@ -102,8 +115,7 @@ LICENCES = NOTICES + full_texts()
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form; copyright lines and empty ones are left out."""
-    plain = F.regexp_replace(
-        F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©|all rights reserved[^\p{L}\p{N}\n]*$)[^\n]*$", "")
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     joined = F.array_join(lines, "\n")
