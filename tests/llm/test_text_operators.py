@@ -9,6 +9,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,13 @@ def test_similar_classes_match_all_pairs(docs, texts, monkeypatch, block_rows):
     assert rows_of(similar.similar_classes(docs).select("doc_id", "class_id", "n_links")) == expected_classes(texts)
 
 
+def test_links_within_a_block_count_once():
+    same = np.arange(9, dtype=np.uint32).tobytes()
+    for high, links in ((0, [1, 1]), (1, [0, 0])):  # with itself, and with an empty block
+        pair = pa.table({"low": [0, 0], "high": [high] * 2, "block": [0, 0], "node": [3, 4], "copies": [1, 1], "grams": [same] * 2})
+        assert similar._verify(pair, 0.8).column("links").to_pylist() == links
+
+
 def test_one_document_of_each_class_stays(spark, docs, texts):
     kept = similar.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns

@@ -93,8 +93,8 @@ def _sketches(texts: pa.Array, n: int, bands: int, rows: int) -> tuple[pa.Array,
     return keys.take(take), lists.take(take), sets.take(take)
 
 
-def _compare(grams: list[np.ndarray], side: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs reach the similarity; with two sides, only pairs across them."""
+def _compare(grams: list[np.ndarray], side: np.ndarray, across: bool, similarity: float) -> np.ndarray:
+    """Which pairs reach the similarity; ``across``, only pairs from different sides."""
     sizes = np.array([len(g) for g in grams], np.float32)
     row = np.repeat(np.arange(len(grams)), sizes.astype(np.int64))
     seen, code, often = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
@@ -111,7 +111,7 @@ def _compare(grams: list[np.ndarray], side: np.ndarray, similarity: float) -> np
         common += part @ part.T
     linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
     np.fill_diagonal(linked, False)
-    return linked & (side[:, None] != side[None, :]) if side.any() and not side.all() else linked
+    return linked & (side[:, None] != side[None, :]) if across else linked
 
 
 def _verify(table: pa.Table, similarity: float) -> pa.Table:
@@ -119,8 +119,8 @@ def _verify(table: pa.Table, similarity: float) -> pa.Table:
     node = table.column("node").to_numpy()
     grams = [np.frombuffer(x, np.uint32) for x in table.column("grams").to_pylist()]
     across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-    side = (table.column("block").to_numpy() == table.column("high").to_numpy()) & across
-    linked = _compare(grams, side, similarity)
+    side = table.column("block").to_numpy() == table.column("high").to_numpy()
+    linked = _compare(grams, side, across, similarity)
     links = linked.astype(np.float64) @ table.column("copies").to_numpy()
     reach = node.copy()
     while True:
