@@ -15,12 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vatio.llm import blocks
+from vatio.llm import blocks, tallies
 
 ORDER = 3
 BACKOFF = 0.4
 SHARE_BYTES = 8 << 20
-TABLE_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
 
 
@@ -37,51 +36,21 @@ def _n_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
     for n in range(1, order + 1):
         shifted = np.roll(word, n - 1)
         gram = blocks.mixed(gram * blocks.MIX + shifted + np.uint64(1))
-        # 56 bits tell n-grams apart; a constant last byte takes no room when packed
-        out.append(np.where(place >= n - 1, gram & ~np.uint64(255) | np.uint64(1), np.uint64(0)))
+        out.append(np.where(place >= n - 1, tallies.hashed(gram), np.uint64(0)))
     return out, first, place
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted numbers as one row for each byte position: the leading rows hardly change and compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def _count_share(share: pa.Table, order: int, tables: int) -> pa.Table:
+def _count_share(share: pa.Table, order: int, tables: int) -> pa.RecordBatch:
     """The share's n-grams and their counts, a row for each hash table that any belong to."""
     grams, _, _ = _n_grams(share.column("text").combine_chunks(), order)
     values, counts = np.unique(np.concatenate(grams), return_counts=True)
-    values, counts = values[values > 0], counts[values > 0]
-    table = ((values >> np.uint64(32)) * np.uint64(tables)) >> np.uint64(32)  # even ranges, so still sorted
-    used, start = np.unique(table, return_index=True)
-    ends = [*start[1:], len(values)]
-    return pa.table({
-        "share": pa.array([share.column("share")[0].as_py()] * len(used), pa.int64()),
-        "table": pa.array(used.astype(np.int64)),
-        "grams": pa.array([_planes(values[a:b]) for a, b in zip(start, ends)], pa.binary()),
-        "counts": pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(start, ends)], pa.binary())})
-
-
-def _add_up(sent: pa.Table) -> pa.Table:
-    """Total counts of one hash table, sent back to the shares that asked; those of 1 are left out."""
-    grams = [_numbers(x) for x in sent.column("grams").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in sent.column("counts").to_pylist()])
-    _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    total = np.bincount(place, counts)[place].astype("<i8")
-    ends = np.cumsum([len(g) for g in grams])
-    answers = [(g[t > 1], t[t > 1]) for g, t in zip(grams, np.split(total, ends[:-1]))]
-    return pa.table({"share": sent.column("share"), "grams": pa.array([_planes(g) for g, _ in answers], pa.binary()),
-                     "counts": pa.array([t.tobytes() for _, t in answers], pa.binary())})
+    return tallies.send(share.column("share")[0].as_py(), values[values > 0], counts[values > 0], tables)
 
 
 def _score_share(share: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa.Table:
     """Words, summed log scores without the corpus size, and words scored by their own count, by document."""
     grams, first, place = _n_grams(share.column("text").combine_chunks(), order)
-    known = np.concatenate([np.zeros(1, np.uint64), *(_numbers(x) for x in answers.column("grams").to_pylist())])
+    known = np.concatenate([np.zeros(1, np.uint64), *(tallies.unpack(x) for x in answers.column("items").to_pylist())])
     counts = np.concatenate([np.ones(1), *(np.frombuffer(x, "<i8") for x in answers.column("counts").to_pylist())])
     sort = np.argsort(known)
     known, counts = known[sort], counts[sort]
@@ -114,11 +83,11 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shares, tables = -(-size // SHARE_BYTES) or 1, -(-size // TABLE_BYTES) or 1
+    shares, tables = -(-size // SHARE_BYTES) or 1, tallies.tables(size)
     dealt = texts.withColumn("share", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)))
-    answers = (dealt.groupBy("share").applyInArrow(
-        lambda share: _count_share(share, order, tables), "share long, table long, grams binary, counts binary")
-        .groupBy("table").applyInArrow(_add_up, "share long, grams binary, counts binary"))
+    sent = dealt.groupBy("share").applyInArrow(
+        lambda share: pa.Table.from_batches([_count_share(share, order, tables)]), tallies.SENT)
+    answers = tallies.answers(sent, least=2)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = blocks.materialise(dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(
         lambda share, found: _score_share(share, found, order, backoff),
