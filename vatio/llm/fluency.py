@@ -1,9 +1,10 @@
 """Score documents with a stupid-backoff language model counted on all of them.
 
 Documents are dealt into shares of text. A share's n-grams go, sorted and
-counted, to the table that their hash names; each table adds up the counts it
-gets and answers every share with the n-grams that occur more than once. A
-share then looks up its own words and sums the scores of each document.
+counted, to the table that their hash names, which tells every share how often
+they occur in all. Words and pairs are counted first, as a longer n-gram can
+only be repeated if its pairs are. A share then looks up its own words and sums
+the scores of each document.
 """
 
 from __future__ import annotations
@@ -40,26 +41,54 @@ def _n_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
     return out, first, place
 
 
-def _count_share(share: pa.Table, order: int, tables: int) -> pa.RecordBatch:
-    """The share's n-grams and their counts, a row for each hash table that any belong to."""
+def _send_short(share: pa.Table, order: int, tables: int) -> pa.Table:
+    """The share's words and word pairs."""
+    grams, _, _ = _n_grams(share.column("text").combine_chunks(), min(order, 2))
+    return _sent(share, np.concatenate(grams), tables)
+
+
+def _send_long(share: pa.Table, told: pa.Table, order: int, tables: int) -> pa.Table:
+    """Its longer n-grams, as far as all pairs in them are repeated somewhere; no others can be."""
     grams, _, _ = _n_grams(share.column("text").combine_chunks(), order)
-    values, counts = np.unique(np.concatenate(grams), return_counts=True)
-    return tallies.send(share.column("share")[0].as_py(), values[values > 0], counts[values > 0], tables)
+    return _sent(share, np.concatenate(_repeatable(grams, tallies.look_up(_held(grams[:2]), told))), tables)
 
 
-def _score_share(share: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa.Table:
-    """Words, summed log scores without the corpus size, and words scored by their own count, by document."""
-    grams, first, place = _n_grams(share.column("text").combine_chunks(), order)
-    known = np.concatenate([np.zeros(1, np.uint64), *(tallies.unpack(x) for x in answers.column("items").to_pylist())])
-    counts = np.concatenate([np.ones(1), *(np.frombuffer(x, "<i8") for x in answers.column("counts").to_pylist())])
-    sort = np.argsort(known)
-    known, counts = known[sort], counts[sort]
+def _sent(share: pa.Table, grams: np.ndarray, tables: int) -> pa.Table:
+    return pa.Table.from_batches([tallies.send(share.column("share")[0].as_py(), grams[grams > 0], tables)])
+
+
+def _held(grams: list[np.ndarray]) -> np.ndarray:
+    every = np.concatenate(grams)
+    return every[every > 0]
 
-    def count(gram: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-        return np.where(known[at] == gram, counts[at], 1.0)
 
-    found = [count(g) for g in grams]
+def _spread(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts of the n-grams that exist, with 0 in the places of the others."""
+    out = np.zeros(len(grams), np.int64)
+    out[grams > 0] = counts
+    return out
+
+
+def _repeatable(grams: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """The n-grams of three words or more, 0 where a pair within occurs only once in the corpus."""
+    again = _spread(grams[1], counts[np.count_nonzero(grams[0]) :]) > 0
+    pairs, out = again.copy(), [np.empty(0, np.uint64)]
+    for n, gram in enumerate(grams[2:], 1):
+        pairs &= np.roll(again, n)
+        out.append(np.where(pairs, gram, np.uint64(0)))
+    return out
+
+
+def _score_share(share: pa.Table, told: pa.Table, order: int, backoff: float) -> pa.Table:
+    """Words, summed log scores without the corpus size, and words scored by their own count, by document."""
+    grams, first, place = _n_grams(share.column("text").combine_chunks(), order)
+    short, long = (told.filter(pc.equal(told.column("long"), x)) for x in (False, True))
+    counts = tallies.look_up(_held(grams[:2]), short)
+    if order > 2:
+        grams[2:] = _repeatable(grams, counts)[1:]
+        counts = np.concatenate((counts, tallies.look_up(_held(grams[2:]), long)))
+    ends = np.cumsum([np.count_nonzero(g) for g in grams])
+    found = [np.maximum(_spread(g, c), 1) for g, c in zip(grams, np.split(counts, ends[:-1]))]
     score = np.log(found[0]) + np.log(backoff) * np.minimum(place, order - 1)
     alone = np.ones(len(place), bool)
     for n in range(2, order + 1):
@@ -85,13 +114,18 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares, tables = -(-size // SHARE_BYTES) or 1, tallies.tables(size)
     dealt = texts.withColumn("share", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)))
-    sent = dealt.groupBy("share").applyInArrow(
-        lambda share: pa.Table.from_batches([_count_share(share, order, tables)]), tallies.SENT)
-    answers = tallies.answers(sent, least=2)
+    by_share = dealt.groupBy("share")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.materialise(dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(
-        lambda share, found: _score_share(share, found, order, backoff),
-        f"doc_id {kind}, n_words long, score double, alone long"), "scores")
+    with blocks.Scratch(docs.sparkSession) as scratch:
+        short = by_share.applyInArrow(lambda share: _send_short(share, order, tables), tallies.SENT)
+        told = scratch.table(tallies.totals(short, 2), "counts").withColumn("long", F.lit(False))
+        if order > 2:
+            long = by_share.cogroup(told.groupBy("share")).applyInArrow(
+                lambda share, found: _send_long(share, found, order, tables), tallies.SENT)
+            told = told.union(tallies.totals(long, 2).withColumn("long", F.lit(True)))
+        scored = blocks.materialise(by_share.cogroup(told.groupBy("share")).applyInArrow(
+            lambda share, found: _score_share(share, found, order, backoff),
+            f"doc_id {kind}, n_words long, score double, alone long"), "scores")
     words = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("score") - F.col("alone") * F.log(F.lit(float(words)))
     return scored.select("doc_id", "n_words", score.alias("log_score"),

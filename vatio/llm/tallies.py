@@ -1,8 +1,8 @@
 """Counts of hashed items over a whole corpus, told back to the shares of it that hold them.
 
 A share sends each hash table the items that fall to it, sorted and counted. A
-table adds up what it gets and answers every share with the items that are
-frequent enough. Lists travel as one row each, and compress well.
+table adds up what it gets, and answers every share with the totals of what it
+sent, in the same order. Lists travel as one row each, and compress well.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 TABLE_BYTES = 8 << 20
 RANGES = 16
 SENT = "share long, table long, items binary, counts binary"
-ANSWERS = "share long, items binary, counts binary"
+TOTALS = "share long, table long, totals binary"
 
 
 def hashed(values: np.ndarray) -> np.ndarray:
@@ -23,7 +23,7 @@ def hashed(values: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Sorted numbers as one row for each byte position: the leading rows hardly change and compress well."""
+    """64-bit numbers as one row for each byte position: rows that hardly change compress well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
@@ -31,8 +31,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def send(share: int, values: np.ndarray, counts: np.ndarray, tables: int) -> pa.RecordBatch:
-    """A share's items, sorted and distinct, as a row for each of ``tables`` that any belong to."""
+def tables(text_bytes: int) -> int:
+    """How many hash tables the items of that much text fill."""
+    return -(-text_bytes // TABLE_BYTES) or 1
+
+
+def send(share: int, values: np.ndarray, tables: int) -> pa.RecordBatch:
+    """The items of one share, as a row for each of ``tables`` that any belong to."""
+    values, counts = np.unique(values, return_counts=True)
     table = ((values >> np.uint64(32)) * np.uint64(tables)) >> np.uint64(32)  # even ranges, so still sorted
     used, start = np.unique(table, return_index=True)
     ends = [*start[1:], len(values)]
@@ -42,8 +48,8 @@ def send(share: int, values: np.ndarray, counts: np.ndarray, tables: int) -> pa.
         "counts": pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(start, ends)], pa.binary())})
 
 
-def add_up(sent: pa.Table, least: int) -> pa.Table:
-    """Total counts of one table for the shares that asked; those below ``least`` are left out.
+def _add_up(sent: pa.Table, least: int) -> pa.Table:
+    """Totals of one table's items for the shares that sent them.
 
     The lists are sorted, so they are merged range by range, and working memory is a part of what came in.
     """
@@ -52,25 +58,27 @@ def add_up(sent: pa.Table, least: int) -> pa.Table:
     low, high = min(x[0] for x in items), max(x[-1] for x in items)
     limits = np.linspace(int(low), int(high), RANGES + 1)[1:-1].astype(np.uint64)
     cuts = [[0, *np.searchsorted(x, limits), len(x)] for x in items]
-    found, totals = [[] for _ in items], [[] for _ in items]
+    totals = [np.zeros(len(x), np.int64) for x in items]
     for k in range(RANGES):
-        parts = [x[c[k] : c[k + 1]] for x, c in zip(items, cuts)]
-        _, place = np.unique(np.concatenate(parts), return_inverse=True)
-        total = np.bincount(place, np.concatenate([n[c[k] : c[k + 1]] for n, c in zip(counts, cuts)]))[place].astype("<i8")
+        parts = [slice(c[k], c[k + 1]) for c in cuts]
+        _, place = np.unique(np.concatenate([x[p] for x, p in zip(items, parts)]), return_inverse=True)
+        total = np.bincount(place, np.concatenate([n[p] for n, p in zip(counts, parts)])).astype(np.int64)
+        total[total < least] = 0
         at = 0
-        for j, part in enumerate(parts):
-            own = total[at : at + len(part)]
-            at += len(part)
-            found[j].append(part[own >= least]), totals[j].append(own[own >= least])
-    return pa.table({"share": sent.column("share"), "items": pa.array([pack(np.concatenate(x)) for x in found], pa.binary()),
-                     "counts": pa.array([np.concatenate(x).tobytes() for x in totals], pa.binary())})
+        for own, part in zip(totals, parts):
+            own[part] = total[place[at : at + part.stop - part.start]]
+            at += part.stop - part.start
+    return pa.table({"share": sent.column("share"), "table": sent.column("table"),
+                     "totals": pa.array([pack(x) for x in totals], pa.binary())})
 
 
-def answers(sent: DataFrame, least: int) -> DataFrame:
-    """For rows made by ``send``: each share's items that occur ``least`` times or more in all of them, and how often."""
-    return sent.groupBy("table").applyInArrow(lambda rows: add_up(rows, least), ANSWERS)
+def totals(sent: DataFrame, least: int) -> DataFrame:
+    """For rows made by ``send``: how often their items occur in all shares, or 0 if fewer than ``least`` times."""
+    return sent.groupBy("table").applyInArrow(lambda rows: _add_up(rows, least), TOTALS)
 
 
-def tables(text_bytes: int) -> int:
-    """How many hash tables the items of that much text fill."""
-    return -(-text_bytes // TABLE_BYTES) or 1
+def look_up(values: np.ndarray, told: pa.Table) -> np.ndarray:
+    """The total of each value, given those that a share sent and the rows of ``totals`` for it."""
+    _, place = np.unique(values, return_inverse=True)
+    found = [unpack(x) for x in told.sort_by("table").column("totals").to_pylist()]
+    return np.concatenate([np.empty(0, np.uint64), *found]).astype(np.int64)[place]
