@@ -5,13 +5,15 @@ the words that follow it, and under the empty word its own total. Adding up
 stripes entry by entry yields the frequency of every longer phrase, those of its
 parts, and the most frequent phrase around it.
 
-A phrase can only be frequent if each of its word pairs is. So pairs are counted
-first, by hash, and stripes hold nothing but what frequent pairs make up.
+Most phrases are rare, so they are first counted by hash: words and pairs, then
+longer phrases as far as all their pairs are frequent. Stripes hold only what
+turned out frequent, spelt out, which makes their sums exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -67,70 +69,108 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 share += 1
 
 
-class _Coded:
-    """The words of one share and where they occur."""
-
-    def __init__(self, words: pa.Array, codes: bytes, lang: str) -> None:
-        self.words, self.codes = words, np.frombuffer(codes, "<i4").astype(np.int64)
-        hashes = pd.util.hash_array(np.array([lang, *words.to_pylist()], object), categorize=False)
-        self._lang, self._hashes = hashes[0], hashes[1:]
-        one, two = self.codes[:-1], self.codes[1:]
-        self.places = np.flatnonzero((one >= 0) & (two >= 0))
-        self.pairs, self.which, self.counts = np.unique(
-            one[self.places] * len(words) + two[self.places], return_inverse=True, return_counts=True)
-
-    def pair_hashes(self) -> np.ndarray:
-        one, two = self._hashes[self.pairs // len(self.words)], self._hashes[self.pairs % len(self.words)]
-        return tallies.hashed(blocks.mixed(blocks.mixed(one * blocks.MIX + two) * blocks.MIX + self._lang)) if len(one) else one
-
-
-def _send_pairs(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
+class _Phrases(NamedTuple):
+    """The different phrases of one length in a share."""
+
+    spelt: list[np.ndarray]  # for each position, the word that every phrase has there
+    prefix: np.ndarray  # which phrase of one word less each begins with
+    places: np.ndarray  # where phrases occur
+    which: np.ndarray  # and which one does
+
+
+class _Share:
+    """The words of one share of text and where they occur."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, row: int = 0) -> None:
+        self.number, self.lang = rows.column("share")[row].as_py(), rows.column("lang")[row].as_py()
+        self.words = rows.column("words")[row].values
+        self._hashes = pd.util.hash_array(np.array([self.lang, *self.words.to_pylist()], object), categorize=False)
+        self._codes = np.append(np.frombuffer(rows.column("codes")[row].as_py(), "<i4").astype(np.int64), -1)
+
+    def short(self) -> list[_Phrases]:
+        """All words and pairs."""
+        every, places = np.arange(len(self.words)), np.flatnonzero(self._codes >= 0)
+        words = _Phrases([every], every, places, self._codes[places])
+        return [words, self._longer(words, np.append((self._codes[:-1] >= 0) & (self._codes[1:] >= 0), False))]
+
+    def long(self, pairs: _Phrases, frequent: np.ndarray, longest: int) -> list[_Phrases]:
+        """All phrases of three words or more whose pairs are frequent."""
+        follows, found = np.zeros(len(self._codes), bool), [pairs]
+        follows[pairs.places] = frequent[pairs.which]
+        for _ in range(2, longest):
+            found.append(self._longer(found[-1], follows))
+        return found[1:]
+
+    def _longer(self, phrases: _Phrases, follows: np.ndarray) -> _Phrases:
+        """``phrases`` with one more word, where a pair that ``follows`` marks stands at either end."""
+        size = len(phrases.spelt)
+        on = follows[phrases.places] & follows[phrases.places + size - 1]
+        places = phrases.places[on]
+        key, which = np.unique(phrases.which[on] * len(self.words) + self._codes[places + size], return_inverse=True)
+        prefix, last = np.divmod(key, max(len(self.words), 1))
+        return _Phrases([*(word[prefix] for word in phrases.spelt), last], prefix, places, which)
+
+    def hashes(self, phrases: _Phrases) -> np.ndarray:
+        found = np.full(len(phrases.prefix), self._hashes[0])
+        for word in phrases.spelt:
+            found = blocks.mixed(found * blocks.MIX + self._hashes[1:][word])
+        return tallies.hashed(found)
+
+    def send(self, phrases: list[_Phrases], tables: int) -> pa.RecordBatch:
+        every = [self.hashes(p)[p.which] for p in phrases]
+        return tallies.send(self.number, np.concatenate([np.empty(0, np.uint64), *every]), tables)
+
+    def frequent(self, phrases: list[_Phrases], told: pa.Table) -> list[np.ndarray]:
+        """Which of the phrases that were sent are frequent in the corpus."""
+        if not phrases:
+            return []
+        total = tallies.look_up(np.concatenate([self.hashes(p) for p in phrases]), told)
+        return np.split(total > 0, np.cumsum([len(p.prefix) for p in phrases])[:-1])
+
+
+def _send_short(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            share = _coded(batch, row)
-            values, back = np.unique(share.pair_hashes(), return_inverse=True)
-            if len(values):
-                counts = np.bincount(back, share.counts)
-                yield tallies.send(batch.column("share")[row].as_py(), values, counts, tables)
-
-
-def _coded(rows: pa.RecordBatch | pa.Table, row: int) -> _Coded:
-    return _Coded(rows.column("words")[row].values, rows.column("codes")[row].as_py(), rows.column("lang")[row].as_py())
-
-
-def _stripes(rows: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
-    """One share's stripes: every word, and longer prefixes made up of frequent pairs."""
-    share, size = _coded(rows, 0), len(rows.column("words")[0])
-    known = np.concatenate([np.empty(0, np.uint64), *(tallies.unpack(x) for x in frequent.column("items").to_pylist())])
-    follows = np.zeros(len(share.codes) + longest, bool)  # a frequent pair starts here
-    follows[share.places] = np.isin(share.pair_hashes(), known)[share.which]
-    codes = np.concatenate((share.codes, np.full(longest, -1)))
-    places = np.flatnonzero(codes >= 0)
-    # the prefixes at hand: where they start, which of them starts there, and their words
-    which, spelt = codes[places], [np.arange(size)]
-    out = []
-    for n in range(1, longest):
-        total = np.bincount(which, minlength=len(spelt[0]))
-        on = follows[places + n - 1]
-        places, which = places[on], which[on]
-        longer, which, counts = np.unique(which * size + codes[places + n], return_inverse=True, return_counts=True)
-        prefix, following = longer // size, longer % size
-        out.append(_stripe_rows(share.words, spelt, total, prefix, following, counts))
-        spelt = [*(word[prefix] for word in spelt), following]
-    lang = rows.column("lang")[0].as_py()
-    return pa.concat_tables(out).add_column(0, "lang", pa.array([lang] * sum(map(len, out)), pa.string()))
-
-
-def _stripe_rows(words: pa.Array, spelt: list[np.ndarray], total: np.ndarray, prefix: np.ndarray, following: np.ndarray,
-                 counts: np.ndarray) -> pa.Table:
-    """A row for each prefix: its total under the empty word, and the counts of the words after it."""
-    text = pc.binary_join_element_wise(*(words.take(pa.array(w)) for w in spelt), " ")
-    first = np.searchsorted(prefix, np.arange(len(total) + 1))  # entries come in the order of their prefixes
+            share = _Share(batch, row)
+            yield share.send(share.short(), tables)
+
+
+def _send_long(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.Table:
+    share = _Share(rows)
+    short = share.short()
+    long = share.long(short[1], share.frequent(short, told)[1], longest)
+    return pa.Table.from_batches([share.send(long, tables)])
+
+
+def _stripes(rows: pa.Table, told: pa.Table, longest: int) -> pa.Table:
+    """One share's stripes of frequent phrases, and one without a prefix that counts all words."""
+    share = _Share(rows)
+    short, long = (told.filter(pc.equal(told.column("long"), x)) for x in (False, True))
+    found = share.short()
+    frequent = share.frequent(found, short)
+    more = share.long(found[1], frequent[1], longest)
+    found, frequent = found + more, frequent + share.frequent(more, long)
+    out = [_stripe_rows(share.words, *pair) for pair in zip(zip(found, frequent), zip(found[1:], frequent[1:]))]
+    out.append(pa.Table.from_pylist([{"prefix": "", "size": 0, "next": [("", len(found[0].places))]}], out[0].schema))
+    return pa.concat_tables(out).add_column(0, "lang", pa.array([share.lang] * sum(map(len, out)), pa.string()))
+
+
+def _stripe_rows(words: pa.Array, prefixes: tuple[_Phrases, np.ndarray], longer: tuple[_Phrases, np.ndarray]) -> pa.Table:
+    """A row for each frequent prefix: its total under the empty word, and the counts of the words after it."""
+    (phrases, kept), (extended, among) = prefixes, longer
+    total, counts = (np.bincount(p.which, minlength=len(p.prefix)) for p in (phrases, extended))
+    owner, following, counts = extended.prefix[among], extended.spelt[-1][among], counts[among]
+    first = np.searchsorted(owner, np.arange(len(total)))  # extensions come in the order of their prefixes
+    # an extension is no more frequent than its prefix, so no entry stands in a stripe that is left out
+    entries = np.insert(following, first[kept], len(words))
+    counts = np.insert(counts, first[kept], total[kept])
+    ends = np.flatnonzero(entries == len(words))
     words = pa.concat_arrays([words, pa.array([""], pa.string())])
-    entries = np.insert(following, first[:-1], len(words) - 1)
-    return pa.table({"prefix": text, "size": pa.array(np.full(len(total), len(spelt)), pa.int32()),
-                     "next": pa.MapArray.from_arrays(pa.array(first + np.arange(len(first)), pa.int32()), words.take(pa.array(entries)),
-                                                     pa.array(np.insert(counts, first[:-1], total)))})
+    spelt = [words.take(pa.array(word[kept])) for word in phrases.spelt]
+    return pa.table({"prefix": pc.binary_join_element_wise(*spelt, " "),
+                     "size": pa.array(np.full(len(ends), len(spelt)), pa.int32()),
+                     "next": pa.MapArray.from_arrays(pa.array(np.append(ends, len(entries)), pa.int32()),
+                                                     words.take(pa.array(entries)), pa.array(counts))})
 
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contained_percent: int = CONTAINED_PERCENT,
@@ -151,9 +191,13 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
     with blocks.Scratch(spark) as scratch:
         shares = scratch.table(texts.mapInArrow(_encode, SHARES), "words")
         tables = tallies.tables(shares.agg(F.sum(F.length("codes"))).first()[0] or 0)
-        sent = shares.mapInArrow(lambda batches: _send_pairs(batches, tables), tallies.SENT)
-        frequent = tallies.answers(sent, least)
-        stripes = shares.groupBy("share").cogroup(frequent.groupBy("share")).applyInArrow(
+        short = shares.mapInArrow(lambda batches: _send_short(batches, tables), tallies.SENT)
+        told = scratch.table(tallies.totals(short, least), "counts").withColumn("long", F.lit(False))
+        by_share = shares.groupBy("share")
+        long = by_share.cogroup(told.groupBy("share")).applyInArrow(
+            lambda rows, found: _send_long(rows, found, longest, tables), tallies.SENT)
+        told = told.union(tallies.totals(long, least).withColumn("long", F.lit(True)))
+        stripes = by_share.cogroup(told.groupBy("share")).applyInArrow(
             lambda rows, found: _stripes(rows, found, longest), STRIPES)
         merged = scratch.table(
             stripes.select("lang", "prefix", "size", F.explode("next").alias("next", "n"))
@@ -163,8 +207,8 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
 
 def _ranked(stripes: DataFrame, least: int, contained_percent: int, best: int) -> DataFrame:
     totals = stripes.where("next = ''")
-    words = totals.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    known = totals.where(F.col("n") >= least).select("lang", "prefix", "n")
+    words = totals.where("size = 0").select("lang", "n")
+    known = totals.where("size > 0").select("lang", "prefix", "n")
     found = stripes.where((F.col("next") != "") & (F.col("n") >= least)).select(
         "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a")).withColumn(
         "words", F.split("phrase", " "))
