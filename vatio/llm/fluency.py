@@ -20,7 +20,7 @@ from vatio.llm import blocks, tallies
 
 ORDER = 3
 BACKOFF = 0.4
-SHARE_BYTES = 8 << 20
+SHARE_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 

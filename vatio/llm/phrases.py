@@ -1,9 +1,8 @@
 """Words that belong together: phrases far more frequent than their parts suggest.
 
-Counts are kept as stripes. Each prefix of one to three words holds a counter of
-the words that follow it, and under the empty word its own total. Adding up
-stripes entry by entry yields the frequency of every longer phrase, those of its
-parts, and the most frequent phrase around it.
+Counts are kept as stripes. Each prefix of up to three words holds a counter of
+the words that follow it. Adding up stripes entry by entry yields the frequency
+of every phrase, those of its parts, and the most frequent phrase around it.
 
 Most phrases are rare, so they are first counted by hash: words and pairs, then
 longer phrases as far as all their pairs are frequent. Stripes hold only what
@@ -28,13 +27,14 @@ LEAST = 30
 LONGEST = 4
 CONTAINED_PERCENT = 80
 BEST = 2000
-SHARE_BYTES = 8 << 20
+SHARE_BYTES = 4 << 20
 SPLIT_BYTES = 1 << 20
 
 END = b"\xff"  # no UTF-8 text holds this byte
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 SHARES = "share long, lang string, words array<string>, codes binary"
-STRIPES = "lang string, prefix string, size int, next map<string, long>"
+STRIPES = "lang string, prefix string, next map<string, long>"
+STRIPE = pa.schema([("prefix", pa.string()), ("next", pa.map_(pa.string(), pa.int64()))])
 
 
 def _tokens(texts: list[bytes]) -> pa.Array:
@@ -63,7 +63,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     codes = np.where(codes == end, -1, codes - (codes > end))
                     words = pa.concat_arrays([words[:end], words[end + 1 :]])
                 yield pa.record_batch({
-                    "share": pa.array([share]), "lang": pa.array([lang.as_py()]), "codes": [codes.astype("<i4").tobytes()],
+                    "share": pa.array([share]), "lang": pa.array([lang.as_py()]), "codes": [tallies.pack(codes.astype(np.int32))],
                     "words": pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))}).select(
                         ["share", "lang", "words", "codes"])
                 share += 1
@@ -85,7 +85,7 @@ class _Share:
         self.number, self.lang = rows.column("share")[row].as_py(), rows.column("lang")[row].as_py()
         self.words = rows.column("words")[row].values
         self._hashes = pd.util.hash_array(np.array([self.lang, *self.words.to_pylist()], object), categorize=False)
-        self._codes = np.append(np.frombuffer(rows.column("codes")[row].as_py(), "<i4").astype(np.int64), -1)
+        self._codes = np.append(tallies.unpack(rows.column("codes")[row].as_py(), np.int32).astype(np.int64), -1)
 
     def short(self) -> list[_Phrases]:
         """All words and pairs."""
@@ -150,27 +150,26 @@ def _stripes(rows: pa.Table, told: pa.Table, longest: int) -> pa.Table:
     frequent = share.frequent(found, short)
     more = share.long(found[1], frequent[1], longest)
     found, frequent = found + more, frequent + share.frequent(more, long)
-    out = [_stripe_rows(share.words, *pair) for pair in zip(zip(found, frequent), zip(found[1:], frequent[1:]))]
-    out.append(pa.Table.from_pylist([{"prefix": "", "size": 0, "next": [("", len(found[0].places))]}], out[0].schema))
+    # no word at all is the prefix of single words; the empty word there counts rare ones too
+    words = [(share.words[int(w)].as_py(), n) for w, n in zip(*_counted(found[0], frequent[0]))]
+    first = pa.Table.from_pylist([{"prefix": "", "next": [("", len(found[0].places)), *words]}], STRIPE)
+    out = [first, *(_stripe_rows(share.words, *level) for level in zip(found, found[1:], frequent[1:]))]
     return pa.concat_tables(out).add_column(0, "lang", pa.array([share.lang] * sum(map(len, out)), pa.string()))
 
 
-def _stripe_rows(words: pa.Array, prefixes: tuple[_Phrases, np.ndarray], longer: tuple[_Phrases, np.ndarray]) -> pa.Table:
-    """A row for each frequent prefix: its total under the empty word, and the counts of the words after it."""
-    (phrases, kept), (extended, among) = prefixes, longer
-    total, counts = (np.bincount(p.which, minlength=len(p.prefix)) for p in (phrases, extended))
-    owner, following, counts = extended.prefix[among], extended.spelt[-1][among], counts[among]
-    first = np.searchsorted(owner, np.arange(len(total)))  # extensions come in the order of their prefixes
-    # an extension is no more frequent than its prefix, so no entry stands in a stripe that is left out
-    entries = np.insert(following, first[kept], len(words))
-    counts = np.insert(counts, first[kept], total[kept])
-    ends = np.flatnonzero(entries == len(words))
-    words = pa.concat_arrays([words, pa.array([""], pa.string())])
-    spelt = [words.take(pa.array(word[kept])) for word in phrases.spelt]
-    return pa.table({"prefix": pc.binary_join_element_wise(*spelt, " "),
-                     "size": pa.array(np.full(len(ends), len(spelt)), pa.int32()),
-                     "next": pa.MapArray.from_arrays(pa.array(np.append(ends, len(entries)), pa.int32()),
-                                                     words.take(pa.array(entries)), pa.array(counts))})
+def _counted(phrases: _Phrases, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Last word and count of each frequent phrase."""
+    return phrases.spelt[-1][frequent], np.bincount(phrases.which, minlength=len(frequent))[frequent]
+
+
+def _stripe_rows(words: pa.Array, prefixes: _Phrases, longer: _Phrases, frequent: np.ndarray) -> pa.Table:
+    """A row for each prefix of frequent phrases: the words after it and their counts."""
+    following, counts = _counted(longer, frequent)
+    # phrases come in the order of their prefixes
+    prefix, start = np.unique(longer.prefix[frequent], return_index=True)
+    spelt = [words.take(pa.array(word[prefix])) for word in prefixes.spelt]
+    return pa.table([pc.binary_join_element_wise(*spelt, " "), pa.MapArray.from_arrays(
+        pa.array(np.append(start, len(counts)), pa.int32()), words.take(pa.array(following)), pa.array(counts))], STRIPE)
 
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contained_percent: int = CONTAINED_PERCENT,
@@ -200,18 +199,16 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
         stripes = by_share.cogroup(told.groupBy("share")).applyInArrow(
             lambda rows, found: _stripes(rows, found, longest), STRIPES)
         merged = scratch.table(
-            stripes.select("lang", "prefix", "size", F.explode("next").alias("next", "n"))
-            .groupBy("lang", "prefix", "size", "next").agg(F.sum("n").alias("n")), "stripes")
+            stripes.select("lang", "prefix", F.explode("next").alias("next", "n"))
+            .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")), "stripes")
         return blocks.materialise(_ranked(merged, least, contained_percent, best), "phrases")
 
 
 def _ranked(stripes: DataFrame, least: int, contained_percent: int, best: int) -> DataFrame:
-    totals = stripes.where("next = ''")
-    words = totals.where("size = 0").select("lang", "n")
-    known = totals.where("size > 0").select("lang", "prefix", "n")
-    found = stripes.where((F.col("next") != "") & (F.col("n") >= least)).select(
-        "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a")).withColumn(
-        "words", F.split("phrase", " "))
+    words = stripes.where("next = ''").select("lang", "n")
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    known = stripes.where((F.col("next") != "") & (F.col("n") >= least)).select("lang", phrase.alias("phrase"), F.col("n").alias("a"))
+    found = known.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
     part = lambda first, count: F.array_join(F.slice("words", first, count), " ")
     size = F.size("words")
     # a phrase inside one that is longer by several words is also inside one that is longer by one, at least as frequent
@@ -222,8 +219,8 @@ def _ranked(stripes: DataFrame, least: int, contained_percent: int, best: int) -
     cut = F.col("k")
     cuts = free.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", part(F.lit(1), cut).alias("left"), part(cut + 1, size - cut).alias("right"))
-    halves = (cuts.join(known.select("lang", F.col("prefix").alias("left"), F.col("n").alias("l")), ["lang", "left"])
-              .join(known.select("lang", F.col("prefix").alias("right"), F.col("n").alias("r")), ["lang", "right"]))
+    halves = (cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("a").alias("l")), ["lang", "left"])
+              .join(known.select("lang", F.col("phrase").alias("right"), F.col("a").alias("r")), ["lang", "right"]))
     score = F.expr("cast(2000000 as decimal(20, 0)) * a div (l + r)")
     lowest = halves.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
