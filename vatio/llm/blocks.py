@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vatio.session import run_dir
@@ -61,6 +61,13 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns called like ``names`` renamed, and the columns that give them their names back."""
+    taken = {name.lower() for name in names}
+    own = {c: f"_own_{c}" if c.lower() in taken else c for c in docs.columns}
+    return docs.toDF(*own.values()), [F.col(f"`{now}`").alias(c) for c, now in own.items()]
+
+
 def nullable(schema: StructType, more: str = "") -> StructType:
     """The columns of ``schema``, then those that ``more`` declares; any of them may hold nulls."""
     added = StructType.fromDDL(more) if more else []

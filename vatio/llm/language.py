@@ -266,6 +266,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     A text with a letter stays even if no document is labelled, when the model knows no language to name.
     """
+    docs, own = blocks.set_aside(docs, "lang_pred", "score", "spans")
     model = fit_language_model(docs)
     written = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return label_languages(docs, model).where(written).select(*docs.columns)
+    return label_languages(docs, model).where(written).select(*own)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vatio.llm import blocks
 
-Q = 8
+Q = 6
 EDIT_SHARE = 0.1
-SHORTEST = 24
+SHORTEST = Q
 SLICE_BYTES = 1 << 20
 PASSAGE_BYTES = 8 << 20
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int64())]))
@@ -51,8 +51,9 @@ def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _q_grams(data: np.ndarray) -> np.ndarray:
     """The ``Q`` bytes from each place on as one number."""
-    padded = np.concatenate((data, np.zeros(Q, np.uint8)))
-    return np.lib.stride_tricks.as_strided(padded, (len(data), Q), (1, 1)).copy().view("<u8").ravel()
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1)).copy().view("<u8").ravel()
+    return eight & np.uint64((1 << 8 * Q) - 1)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -165,7 +166,8 @@ def _find(texts: pa.Array, index: PassageIndex) -> pa.Array:
 def find_leaks(docs: DataFrame, passages: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Add ``leaks`` to every row of ``docs``: the passages (item_id, text) that its text holds.
 
-    A passage counts if at most ``edit_share`` of its bytes were changed, case, space and punctuation aside;
+    A passage counts if at most ``edit_share`` of its bytes were changed, case, space and punctuation aside
+    (under twelve letters, none);
     each is listed once, with its fewest edits and about where it starts, in bytes. Null and empty texts hold
     none; passages that are null or shorter than ``SHORTEST`` letters say nothing and match nothing. Passages
     are read in blocks of ``PASSAGE_BYTES``; each block is sent to all tasks and takes one pass.
@@ -212,4 +214,5 @@ def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a benchmark passage."""
-    return find_leaks(docs, blocks.table(spark, root, "benchmark")).where(F.size("leaks") == 0).drop("leaks")
+    docs, own = blocks.set_aside(docs, "leaks")
+    return find_leaks(docs, blocks.table(spark, root, "benchmark")).where(F.size("leaks") == 0).select(*own)

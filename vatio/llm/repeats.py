@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from vatio.llm import blocks
 
 SPAN = 400
-PASSAGE_SPAN = 256
+PASSAGE_SPAN = 152  # fifty-one words of two letters
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 256
 SLICE_BYTES = 1 << 20
 LONG_BYTES = 16 << 20
 INDEX_BYTES = 1 << 20
@@ -178,13 +180,13 @@ def _string_hashes(piece: bytes, span: int) -> np.ndarray:
     return blocks.mixed((sums[span:] - sums[:-span]) * back[: len(piece) - span + 1]).view(np.int64)
 
 
-def _cut(part: pa.RecordBatch, span: int) -> tuple[pa.Array, pa.Array]:
-    """What is left of each text, and what was cut out."""
-    kept, cuts = [], []
+def _cut(part: pa.RecordBatch, span: int, words: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """What is left of each text, as bytes and as whole characters, and what was cut out."""
+    kept, whole, cuts = [], [], []
     for text, starts in zip(part.column("text"), part.column("_starts").to_pylist()):
         data = text.as_buffer().to_pybytes() if text.is_valid else b""
         if not starts:
-            kept.append(data), cuts.append([])
+            kept.append(data), whole.append(data), cuts.append([])
             continue
         left, at, gone = [], 0, []
         for s in sorted(starts, key=lambda s: s["first"]):
@@ -192,32 +194,38 @@ def _cut(part: pa.RecordBatch, span: int) -> tuple[pa.Array, pa.Array]:
                 gone[-1][1] = max(gone[-1][1], s["last"] + span)
             else:
                 gone.append([s["first"], s["last"] + span])
+        if words:
+            gone = [g for g in gone if g[1] - g[0] >= PASSAGE_BYTES or len(data[g[0] : g[1]].split()) > words]
         for first, end in gone:
             left.append(data[at:first])
             at = end
-        kept.append(b"".join(left) + data[at:])
+        left.append(data[at:])
+        kept.append(b"".join(left))
+        whole.append("".join(x.decode(errors="ignore") for x in left).encode())  # a cut may end inside a character
         cuts.append([{"start": a, "length": b - a} for a, b in gone])
-    return pa.array(kept, pa.binary()), pa.array(cuts, CUTS)
+    return pa.array(kept, pa.binary()), pa.array(whole, pa.binary()).cast(pa.string()), pa.array(cuts, CUTS)
 
 
-def cut_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
-    """Add ``kept`` (the UTF-8 bytes left of ``text``) and ``cuts`` (start and length of each cut) to every row.
+def cut_repeats(docs: DataFrame, span: int = SPAN, words: int = 0) -> DataFrame:
+    """Add ``kept``, ``rest`` and ``cuts`` to every row: the UTF-8 bytes left of ``text``, its whole characters
+    among them, and start and length of each cut.
 
     Every byte goes that lies in a string of ``span`` bytes which also starts elsewhere, in the same text or
     another; all copies are cut. Matches never run from one row into the next. Null and short texts lose
-    nothing. Repeated rows are copies of each other. Columns named ``kept`` or ``cuts`` are replaced.
+    nothing. Repeated rows are copies of each other. With ``words``, cuts under
+    ``PASSAGE_BYTES`` are only made if they hold more words than that. Columns named ``kept``, ``rest`` or ``cuts`` are replaced.
     """
-    docs = docs.drop("kept", "cuts")
+    docs = docs.drop("kept", "rest", "cuts")
     row_key = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text")))
     texts = docs.select(row_key.alias("row_key"), "text").where(F.octet_length("text") >= span)
     with blocks.Scratch(docs.sparkSession) as scratch:
         by_row = blocks.materialise(_repeated_by_row(texts, span, scratch), "repeats")
-    schema = blocks.nullable(docs.schema, "kept binary, cuts array<struct<start: bigint, length: bigint>>")
+    schema = blocks.nullable(docs.schema, "kept binary, rest string, cuts array<struct<start: bigint, length: bigint>>")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks.text_slices(batch, "text", SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *_cut(part, span)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *_cut(part, span, words)], names=schema.names)
 
     return (docs.withColumn("row_key", row_key).join(by_row, "row_key", "left").select(*docs.columns, "_starts")
             .mapInArrow(cut, schema))
@@ -263,18 +271,17 @@ def _repeated_by_row(texts: DataFrame, span: int, scratch: blocks.Scratch) -> Da
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, with a digest of the rest."""
+    """How much of every document is repeated elsewhere, and the rest."""
     docs = blocks.table(spark, root, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
-        F.size("cuts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("cuts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.col("rest").alias("text"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of about fifty words or more that documents share; leave out documents with nothing else."""
-    # a cut may end inside a character; its other bytes go too
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    cut = cut_repeats(docs, PASSAGE_SPAN).withColumn("text", F.when(F.size("cuts") == 0, F.col("text")).otherwise(left))
-    return (cut.where((F.size("cuts") == 0) | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    """Cut passages of more than fifty words that documents share; leave out documents with nothing else."""
+    docs, own = blocks.set_aside(docs, "kept", "rest", "cuts", "row_key", "_starts")
+    uncut = F.size("cuts") == 0
+    cut = cut_repeats(docs, PASSAGE_SPAN, PASSAGE_WORDS).withColumn("text", F.when(uncut, F.col("text")).otherwise(F.col("rest")))
+    return cut.where(uncut | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long")).select(*own)

@@ -202,7 +202,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies."""
+    docs, own = blocks.set_aside(docs, "text_key")
     first = similar_classes(docs).select(F.col("class_id").alias("doc_id"), F.col("class_text_key").alias("text_key")).distinct()
     keyed = docs.withColumn("text_key", F.md5("text"))
     same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & keyed["text_key"].eqNullSafe(first["text_key"])
-    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*own)
