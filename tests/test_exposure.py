@@ -68,3 +68,14 @@ def test_changed_rows_cancel_equal_ones(spark):
 def test_equal_moments_differ_in_nothing(spark, small_root):
     moment = "2024-07-16 00:00:00"
     assert report.position_report_diff(spark, small_root, old_as_of=moment, new_as_of=moment).isEmpty()
+
+
+def test_capture_prices_by_hand(spark):
+    # made-up prices and commitments: a repeated hour, an unpriced one, missing and zero energy
+    at = lambda hour, month=7: dt.datetime(2024, month, 1, hour)
+    series = spark.createDataFrame([(at(0), 100.0), (at(1), 200.0), (at(1), 400.0), (at(2), None), (at(0, 8), 0.0)], "ts timestamp_ntz, price double")
+    sold = spark.createDataFrame([("A", at(0), 1.0), ("A", at(1), 3.0), ("A", at(2), 9.0), ("B", at(1), 0.0), ("B", at(0), None),
+                                  (None, at(0), 2.0), ("A", at(0, 8), 5.0), ("C", None, 1.0)], "plant string, hour timestamp_ntz, kwh double")
+    found = {(r.plant, r.month.month): tuple(r)[2:] for r in exposure.capture_prices(sold, series).collect()}
+    assert found == {("A", 7): (4.0, 250.0, 200.0, 1.25), ("B", 7): (0.0, None, 200.0, None), (None, 7): (2.0, 100.0, 200.0, 0.5),
+                     ("A", 8): (5.0, 0.0, 0.0, None)}

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 from vatio import schemas
 from vatio.plans import publish, report
 from vatio.sinks.csv import as_lines, shortest_number
-from vatio.sinks.tables import read_table
+from vatio.sinks import days, files
+from vatio.sinks.days import read_days
 
 
 def test_csv_lines(spark):
@@ -81,7 +83,7 @@ def test_upsert_runs_equal_whole_span(spark, small_root, scratch):
     for start, end in [("2024-07-15", "2024-07-20"), ("2024-07-09", "2024-07-14"), ("2024-07-12", "2024-07-16"),
                        ("2024-07-15", "2024-07-20")]:
         publish.upsert_report(spark, small_root, table, start, end)
-    got = read_table(spark, table, schemas.REPORT)
+    got = read_days(spark, table, schemas.REPORT)
     readings, commitments, records, plants = report.report_inputs(spark, small_root, "PF001", None,
                                                                   "2024-07-09", "2024-07-20")
     whole = publish.day_report(readings, commitments, records, plants, "2024-07-09", "2024-07-20")
@@ -91,13 +93,32 @@ def test_upsert_runs_equal_whole_span(spark, small_root, scratch):
 def test_upsert_empties_days_without_rows(spark, small_root, scratch):
     table = os.path.join(scratch, "table")
     publish.upsert_report(spark, small_root, table, "2024-07-09", "2024-07-14")
-    before = read_table(spark, table, schemas.REPORT)
+    before = read_days(spark, table, schemas.REPORT)
     assert before.where("day between '2024-07-10' and '2024-07-12'").count() > 0
     publish.upsert_report(spark, small_root, table, "2024-07-10", "2024-07-12", portfolio="no such portfolio")
-    after = read_table(spark, table, schemas.REPORT)
+    after = read_days(spark, table, schemas.REPORT)
     assert _report_rows(after) == _report_rows(before.where("day not between '2024-07-10' and '2024-07-12'"))
 
 
+def test_upserts_write_only_their_days_and_lose_none(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "table")
+    rows = lambda day, kwh: spark.createDataFrame([("A", dt.date.fromisoformat(day), kwh, 0.0, kwh, 1.0, 0.0, "Vender")], schemas.REPORT)
+    days.replace_days(rows("2024-07-09", 1.0), table, "2024-07-09", "2024-07-09")
+    first = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table}/run-*/**/*.parquet", recursive=True)}
+    rename = files.rename
+
+    def another_run_commits_first(*args):
+        monkeypatch.setattr(files, "rename", rename)
+        days.replace_days(rows("2024-07-10", 2.0), table, "2024-07-10", "2024-07-10")
+        return rename(*args)
+
+    monkeypatch.setattr(files, "rename", another_run_commits_first)
+    days.replace_days(rows("2024-07-11", 3.0), table, "2024-07-11", "2024-07-11")
+    found = read_days(spark, table, schemas.REPORT)
+    assert sorted(r.capacity_kwh for r in found.collect()) == [1.0, 2.0, 3.0] and found.columns == schemas.REPORT_COLUMNS
+    assert first == {f: os.stat(f).st_mtime_ns for f in first}
+
+
 def test_backfill_resumes_without_gaps_or_repeats(spark, small_root, scratch):
     once = os.path.join(scratch, "once")
     resumed = os.path.join(scratch, "resumed")

@@ -21,6 +21,27 @@ def hourly_position_value(spark: SparkSession, root: str, portfolio=MAIN_PORTFOL
     return value_hours(price_ops.in_range(hours, "day", start_day, end_day), series)
 
 
+def plant_capture_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The mean hourly spot price that each plant's committed energy meets in a month, against the month's mean price."""
+    series = price_ops.select_price_series(inputs.price_records(spark, root), HOURLY_VARIABLE, HOURLY_VERSION)
+    return capture_prices(inputs.commitments(spark, root), series)
+
+
+def capture_prices(commitments: DataFrame, series: DataFrame) -> DataFrame:
+    """Energy-weighted and plain mean of the prices in ``series`` (ts, price) for ``commitments`` (plant, hour, kwh), by month.
+
+    Hours without a price, and rows without energy, don't count. The rate is above 1 if a plant delivers in dear hours.
+    """
+    hourly = series.groupBy(F.col("ts").alias("hour")).agg(F.avg("price").alias("price")).where("price is not null and hour is not null")
+    month = F.trunc("hour", "month").alias("month")
+    base = hourly.groupBy(month).agg(F.avg("price").alias("base_price"))
+    sold = commitments.where("kwh is not null").join(hourly, "hour").groupBy("plant", month).agg(
+        F.sum("kwh").alias("committed_kwh"), F.sum(F.col("kwh") * F.col("price")).alias("value"))
+    ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
+    return (sold.withColumn("capture_price", ratio("value", "committed_kwh")).join(base, "month")
+            .select("plant", "month", "committed_kwh", "capture_price", "base_price", ratio("capture_price", "base_price").alias("capture_rate")))
+
+
 def value_hours(hours: DataFrame, series: DataFrame) -> DataFrame:
     """Totals by plant and day of ``hours`` (plant, day, hour, net_kwh) at the mean of each hour's prices in ``series`` (ts, price).
 

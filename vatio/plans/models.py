@@ -143,15 +143,16 @@ def trade_side_classifier(spark: SparkSession, root: str, portfolio=MAIN_PORTFOL
 
 
 def capacity_anomaly_detection(spark: SparkSession, root: str, threshold: float = 6.0, drop_share: float = 0.5) -> DataFrame:
-    """Flag hourly capacity readings that are out of profile or drop suddenly.
+    """Flag hourly capacity readings that a plant can't deliver, that are out of profile or that drop suddenly.
 
     Profile: per plant, unit and hour of day, the approximate median and
     median absolute deviation of the readings (mergeable sketches, so a
     plant holding many readings is summarised without gathering them).
+    A reading beyond the plant's registered capacity, or below zero, is beyond its limit.
     A reading is out of profile when it lies more than ``threshold`` scaled
     MADs from the median; it is a sudden drop when it falls below
-    ``drop_share`` of the profile median while the previous hour's reading
-    of the same plant and unit was at or above its own profile median.
+    ``drop_share`` of the profile median while the reading one hour
+    earlier of the same plant and unit was at or above its own profile median.
     Output: the flagged readings with median_kwh, score and reason.
     """
     from vatio.operators.keys import join_keys
@@ -164,16 +165,23 @@ def capacity_anomaly_detection(spark: SparkSession, root: str, threshold: float
         "_ad", F.abs(F.col("kwh") - F.col("median_kwh")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_ad", 0.5, 1000).alias("mad_kwh"))
     scored = join_keys(dev, mad, keys, "left", null_equal=["unit"])
-    w = Window.partitionBy("plant", "unit").orderBy("ts")
-    prev_ok = F.lag(F.col("kwh") >= F.col("median_kwh")).over(w)
+    second = F.unix_date(F.to_date("ts")) * 86400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    w = Window.partitionBy("plant", "unit").orderBy(second)
+    # repeated readings of one hour stand side by side, so the hour before is looked up by time
+    earlier = w.rangeBetween(-3600, -3600)
+    prev_ok = F.max(F.col("kwh") >= F.col("median_kwh")).over(earlier)
     scale = F.greatest(F.col("mad_kwh") * F.lit(1.4826), F.lit(1.0))
     score = F.col("_ad") / scale
     drop = (F.col("median_kwh") > 0) & (F.col("kwh") < F.lit(drop_share) * F.col("median_kwh")) & prev_ok
     out = scored.select("file_id", "row_number", "plant", "unit", "ts", "kwh", "median_kwh",
                         score.alias("score"), drop.alias("_drop"))
-    reason = (F.when(F.col("score") > threshold, F.lit("out_of_profile"))
+    limits = inputs.plants(spark, root).groupBy(F.col("plant_code").alias("plant")).agg(
+        (F.max("nameplate_mw") * 1000).alias("limit_kwh"))  # for an hour
+    out = out.join(limits, "plant", "left")
+    beyond = (F.col("kwh") < 0) | (F.col("kwh") > F.col("limit_kwh"))
+    reason = (F.when(beyond, F.lit("beyond_limit")).when(F.col("score") > threshold, F.lit("out_of_profile"))
               .when(F.coalesce(F.col("_drop"), F.lit(False)), F.lit("sudden_drop")))
-    return out.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_drop")
+    return out.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_drop", "limit_kwh")
 
 
 def plant_profile_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:

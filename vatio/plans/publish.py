@@ -21,7 +21,7 @@ from vatio.plans import inputs, report
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, START_DAY
 from vatio.session import run_dir, shared_dir
 from vatio.sinks import csv as csv_sink, files
-from vatio.sinks.tables import read_table, write_table
+from vatio.sinks.days import read_days, replace_days
 from vatio.sources import prices, tables, workbooks
 
 RECEIPT = T.StructType([
@@ -187,14 +187,12 @@ def upsert_report(spark: SparkSession, root: str, table: str, start_day, end_day
                   portfolio=MAIN_PORTFOLIO) -> None:
     """Replace the rows of the range's days in the report table by this run's rows.
 
-    A day for which this run has no rows is left without rows. The table, one row per plant and day, is
-    written as a new version, so the run takes effect as a whole or not at all.
+    A day for which this run has no rows is left without rows. Only the range's days are written, and the run
+    takes effect as a whole or not at all.
     """
     readings, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
     rows = day_report(readings, commitments, records, plants, start_day, end_day).select(*schemas.REPORT_COLUMNS)
-    inside = F.col("day").between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))
-    kept = read_table(spark, table, schemas.REPORT).select(*schemas.REPORT_COLUMNS).where(~inside)
-    write_table(kept.unionByName(rows), table, ["day"])
+    replace_days(rows, table, str(start_day), str(end_day))
 
 
 def position_report_upsert(spark: SparkSession, root: str, table: str | None = None,
@@ -204,7 +202,7 @@ def position_report_upsert(spark: SparkSession, root: str, table: str | None = N
     table = table or run_dir(spark, "report_table")
     for start_day, end_day in runs:
         upsert_report(spark, root, table, start_day, end_day, portfolio)
-    return read_table(spark, table, schemas.REPORT)
+    return read_days(spark, table, schemas.REPORT)
 
 
 def backfill_report(spark: SparkSession, root: str, table: str, start_day=None, end_day=None,

@@ -149,11 +149,15 @@ def left_over_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Energy is compared to the millionth of a kWh, so sums that differ by the order of adding are equal.
     """
-    energy = {c: F.round(c, 6) for c in ("capacity_kwh", "commitment_kwh", "net_kwh")}
-    counted = (old.withColumn("n", F.lit(1)).unionByName(new.withColumn("n", F.lit(-1))).withColumns(energy)
-               .groupBy(*schemas.REPORT_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0"))
-    return counted.select(*schemas.REPORT_COLUMNS, (F.col("n") > 0).alias("is_old"),
-                          F.explode(F.sequence(F.lit(1), F.abs("n"))).alias("copy")).drop("copy")
+    energy = ("capacity_kwh", "commitment_kwh", "net_kwh")
+    compared = [F.round(c, 6).alias(f"_{c}") if c in energy else F.col(c) for c in schemas.REPORT_COLUMNS]
+    row = F.struct(*schemas.REPORT_COLUMNS)
+    counted = (old.withColumn("n", F.lit(1)).unionByName(new.withColumn("n", F.lit(-1))).groupBy(*compared)
+               .agg(F.sum("n").alias("n"), F.max(F.when(F.col("n") > 0, row)).alias("old"), F.max(F.when(F.col("n") < 0, row)).alias("new")))
+    left = counted.where("n <> 0").select(
+        F.when(F.col("n") > 0, F.col("old")).otherwise(F.col("new")).alias("row"), (F.col("n") > 0).alias("is_old"),
+        F.explode(F.sequence(F.lit(1), F.abs("n"))))
+    return left.select("row.*", "is_old")
 
 
 def position_report_diff(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY, end_day=END_DAY,

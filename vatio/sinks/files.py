@@ -30,6 +30,21 @@ def make_dirs(spark: SparkSession, folder: str) -> None:
     fs.mkdirs(p)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is an error."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; False when ``dst`` already exists (nothing is replaced)."""
     fs, s = _fs(spark, src)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vatio import schemas
+from vatio.sinks import files
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,10 +24,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     added as data lands, or a single Parquet file. The file stream source needs
     a folder or a glob, so a single file is addressed by a one-match glob.
     """
-    import os
-
     path = table_path(root, name)
-    if not os.path.isdir(path) and not path.startswith(("s3", "gs:", "abfs", "hdfs")):
+    if files.path_exists(spark, path) and not files.is_folder(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:

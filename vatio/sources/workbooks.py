@@ -3,12 +3,15 @@
 Spark has no XLSX source, so decoding runs in ``mapInPandas`` tasks with the
 small helper in ``vatio.sources.xlsx``. A workbook cannot be split, so the
 unit of parallelism is the upload: uploads are hash-partitioned before
-decoding so that many tasks share the work however the landed table was
-written.
+decoding, into more partitions the more bytes there are. A task holds one
+workbook at a time and hands its rows on in chunks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -16,6 +19,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from vatio import schemas
 from vatio.sources import xlsx
 
+PARTITION_BYTES = 32 << 20
+UNKNOWN_BYTES = 1 << 55  # Spark's estimate for rows that don't come from files is larger
+CHUNK_ROWS = 20_000
 HEADER_ROW = 6  # sheet row of the header (rows 1-5 hold a title block)
 # Header texts of the capacity sheet and the column each one becomes.
 HEADERS = {"FECHA": "ts", "CODIGO": "plant", "UNIDAD": "unit", "CAPACIDAD (Kwh)": "kwh"}
@@ -45,27 +51,34 @@ def decode_workbook(file_id: str, content: bytes) -> list[tuple]:
     return out
 
 
-_ROW_COLUMNS = [f.name for f in schemas.WORKBOOK_ROWS.fields]
+_ROW_COLUMNS = schemas.WORKBOOK_ROWS.names
+# What became of an upload: its rows count, a newer one of the same name took its place, or it is no workbook.
+USED, SUPERSEDED, REJECTED = "used", "superseded", "rejected"
+READING = "reading"
+OUTCOMES = T.StructType([*schemas.WORKBOOK_ROWS.fields, T.StructField("outcome", T.StringType())])
+
+
+def _frames(rows: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    """Rows in ``WORKBOOK_ROWS`` order, and an outcome if they have one, as frames of bounded size."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, CHUNK_ROWS)):
+        pdf = pd.DataFrame.from_records(chunk, columns=[*_ROW_COLUMNS, "outcome"][: len(chunk[0])])
+        pdf["row_number"] = pdf["row_number"].astype("int32")
+        pdf["ts"] = pd.Series(np.array([r[_ROW_COLUMNS.index("ts")] for r in chunk], "datetime64[us]"))  # any year fits
+        pdf["kwh"] = pdf["kwh"].astype("float64")
+        yield pdf
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    pdf = pd.DataFrame.from_records(rows, columns=_ROW_COLUMNS)
-    pdf["row_number"] = pdf["row_number"].astype("int32")
-    pdf["ts"] = pd.Series(np.array([r[_ROW_COLUMNS.index("ts")] for r in rows], "datetime64[us]"))  # any year fits
-    pdf["kwh"] = pdf["kwh"].astype("float64")
-    return pdf
+def _rows_if_readable(file_id: str, content: bytes) -> list[tuple] | None:
+    try:
+        return decode_workbook(file_id, content)
+    except xlsx.NotAWorkbook:
+        return None
 
 
 def _decode_all(batches):
-    for pdf in batches:
-        rows: list[tuple] = []
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                rows.extend(decode_workbook(file_id, content))
-            except xlsx.NotAWorkbook:
-                continue
-        if rows:
-            yield _frame(rows)
+    yield from _frames(row for pdf in batches for file_id, content in zip(pdf["file_id"], pdf["content"])
+                       for row in _rows_if_readable(file_id, content) or ())
 
 
 def _status_all(batches):
@@ -80,29 +93,64 @@ def _status_all(batches):
         yield pdf[["file_id", "agent_code", "file_name", "uploaded_at"]].assign(readable=readable)
 
 
-def _decode_latest(batches):
-    """Input sorted by file_name, then newest first: keep the first readable upload per name."""
-    current, done = None, False
+def _newest_first(batches) -> Iterator[tuple[bool, str, bytes]]:
+    """Uploads sorted by file_name and newest first, each with whether it is the first of its name."""
+    current = None
     for pdf in batches:
-        rows: list[tuple] = []
         for name, file_id, content in zip(pdf["file_name"], pdf["file_id"], pdf["content"]):
-            if name != current:
-                current, done = name, False
-            if done:
-                continue
-            try:
-                rows.extend(decode_workbook(file_id, content))
+            yield name != current, file_id, content
+            current = name
+
+
+def _decode_latest(batches):
+    """The first readable upload of each name; those after it are not decoded."""
+
+    def rows():
+        done = False
+        for is_first, file_id, content in _newest_first(batches):
+            done = done and not is_first
+            found = None if done else _rows_if_readable(file_id, content)
+            if found is not None:
                 done = True
-            except xlsx.NotAWorkbook:
-                continue
-        if rows:
-            yield _frame(rows)
+                yield from found
+
+    yield from _frames(rows())
+
+
+def _decode_outcomes(batches):
+    """The same rows marked as readings, and one row for every upload with what became of it."""
+
+    def rows():
+        done = False
+        for is_first, file_id, content in _newest_first(batches):
+            done = done and not is_first
+            found = _rows_if_readable(file_id, content)
+            if found is not None and not done:
+                yield from ((*row, READING) for row in found)
+            yield (file_id, 0, None, None, None, None, REJECTED if found is None else SUPERSEDED if done else USED)
+            done = done or found is not None
+
+    yield from _frames(rows())
 
 
 def _spread(uploads: DataFrame, key: str) -> DataFrame:
-    """Hash-partition uploads on ``key`` across all cores before decoding."""
-    n = max(uploads.sparkSession.sparkContext.defaultParallelism, 1)
-    return uploads.repartition(n, key)
+    """Hash-partition uploads on ``key`` before decoding: over all cores, and further the more bytes there are."""
+    size = int(str(uploads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = max(uploads.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = -(-size // PARTITION_BYTES) if size < UNKNOWN_BYTES else 0
+    return uploads.repartition(max(cores, parts), key)
+
+
+def _by_name(uploads: DataFrame) -> DataFrame:
+    """Uploads of one name in one partition, newest first."""
+    return _spread(uploads.select("file_name", "uploaded_at", "file_id", "content"), "file_name").sortWithinPartitions(
+        F.col("file_name"), F.col("uploaded_at").desc(), F.col("file_id").desc())
+
+
+def upload_outcomes(uploads: DataFrame) -> DataFrame:
+    """Every upload decoded once: the rows of ``capacity_readings`` with outcome ``READING``, and a row for each
+    upload with outcome ``USED``, ``SUPERSEDED`` or ``REJECTED`` and no values."""
+    return _by_name(uploads).mapInPandas(_decode_outcomes, OUTCOMES)
 
 
 def decode_capacity_workbooks(uploads: DataFrame) -> DataFrame:
@@ -129,9 +177,5 @@ def capacity_readings(uploads: DataFrame) -> DataFrame:
     readable upload; no decoded row is shuffled.
     Columns: file_id, row_number, plant, unit, ts, day, kwh.
     """
-    ordered = (
-        _spread(uploads.select("file_name", "uploaded_at", "file_id", "content"), "file_name")
-        .sortWithinPartitions(F.col("file_name"), F.col("uploaded_at").desc(), F.col("file_id").desc())
-    )
-    rows = ordered.mapInPandas(_decode_latest, schemas.WORKBOOK_ROWS)
+    rows = _by_name(uploads).mapInPandas(_decode_latest, schemas.WORKBOOK_ROWS)
     return rows.select("file_id", "row_number", "plant", "unit", "ts", F.to_date("ts").alias("day"), "kwh")
