@@ -41,15 +41,28 @@ def _n_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
     return out, first, place
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress every text, as all of them are shuffled."""
+    for batch in batches:
+        packed = pa.array([pa.compress(t.as_buffer(), "zstd", asbytes=True) for t in batch.column("text")], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], packed, pc.binary_length(batch.column("text")).cast(pa.int64())], names=["doc_id", "share", "packed", "size"])
+
+
+def _texts(share: pa.Table) -> pa.Array:
+    packed, sizes = share.column("packed"), share.column("size").to_pylist()
+    return pa.array([pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) for x, n in zip(packed, sizes)], pa.binary()).cast(pa.string())
+
+
 def _send_short(share: pa.Table, order: int, tables: int) -> pa.Table:
     """The share's words and word pairs."""
-    grams, _, _ = _n_grams(share.column("text").combine_chunks(), min(order, 2))
+    grams, _, _ = _n_grams(_texts(share), min(order, 2))
     return _sent(share, np.concatenate(grams), tables)
 
 
 def _send_long(share: pa.Table, told: pa.Table, order: int, tables: int) -> pa.Table:
     """Its longer n-grams, as far as all pairs in them are repeated somewhere; no others can be."""
-    grams, _, _ = _n_grams(share.column("text").combine_chunks(), order)
+    grams, _, _ = _n_grams(_texts(share), order)
     return _sent(share, np.concatenate(_repeatable(grams, tallies.look_up(_held(grams[:2]), told))), tables)
 
 
@@ -81,7 +94,7 @@ def _repeatable(grams: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]
 
 def _score_share(share: pa.Table, told: pa.Table, order: int, backoff: float) -> pa.Table:
     """Words, summed log scores without the corpus size, and words scored by their own count, by document."""
-    grams, first, place = _n_grams(share.column("text").combine_chunks(), order)
+    grams, first, place = _n_grams(_texts(share), order)
     short, long = (told.filter(pc.equal(told.column("long"), x)) for x in (False, True))
     counts = tallies.look_up(_held(grams[:2]), short)
     if order > 2:
@@ -113,19 +126,19 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares, tables = -(-size // SHARE_BYTES) or 1, tallies.tables(size)
-    dealt = texts.withColumn("share", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)))
-    by_share = dealt.groupBy("share")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    with blocks.Scratch(docs.sparkSession) as scratch:
-        short = by_share.applyInArrow(lambda share: _send_short(share, order, tables), tallies.SENT)
-        told = scratch.table(tallies.totals(short, 2), "counts").withColumn("long", F.lit(False))
-        if order > 2:
-            long = by_share.cogroup(told.groupBy("share")).applyInArrow(
-                lambda share, found: _send_long(share, found, order, tables), tallies.SENT)
-            told = told.union(tallies.totals(long, 2).withColumn("long", F.lit(True)))
-        scored = blocks.materialise(by_share.cogroup(told.groupBy("share")).applyInArrow(
-            lambda share, found: _score_share(share, found, order, backoff),
-            f"doc_id {kind}, n_words long, score double, alone long"), "scores")
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).alias("share")
+    dealt = texts.select("doc_id", share, "text").mapInArrow(_squeeze, f"doc_id {kind}, share long, packed binary, size long")
+    by_share = dealt.groupBy("share")
+    short = by_share.applyInArrow(lambda share: _send_short(share, order, tables), tallies.SENT)
+    told = tallies.totals(short, 2).withColumn("long", F.lit(False))
+    if order > 2:
+        long = by_share.cogroup(told.groupBy("share")).applyInArrow(
+            lambda share, found: _send_long(share, found, order, tables), tallies.SENT)
+        told = told.union(tallies.totals(long, 2).withColumn("long", F.lit(True)))
+    scored = blocks.materialise(by_share.cogroup(told.groupBy("share")).applyInArrow(
+        lambda share, found: _score_share(share, found, order, backoff),
+        f"doc_id {kind}, n_words long, score double, alone long"), "scores")
     words = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("score") - F.col("alone") * F.log(F.lit(float(words)))
     return scored.select("doc_id", "n_words", score.alias("log_score"),

@@ -11,7 +11,9 @@ turned out frequent, spelt out, which makes their sums exact.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +35,8 @@ SPLIT_BYTES = 1 << 20
 END = b"\xff"  # no UTF-8 text holds this byte
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 SHARES = "share long, lang string, words array<string>, codes binary"
-STRIPES = "lang string, prefix string, next map<string, long>"
-STRIPE = pa.schema([("prefix", pa.string()), ("next", pa.map_(pa.string(), pa.int64()))])
+STRIPE_COLUMNS = ("lang", "part", "stripes", "counts")
+STRIPES = "lang string, part long, stripes string, counts binary"
 
 
 def _tokens(texts: list[bytes]) -> pa.Array:
@@ -142,8 +144,11 @@ def _send_long(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.
     return pa.Table.from_batches([share.send(long, tables)])
 
 
-def _stripes(rows: pa.Table, told: pa.Table, longest: int) -> pa.Table:
-    """One share's stripes of frequent phrases, and one without a prefix that counts all words."""
+def _stripes(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.Table:
+    """One share's stripes of frequent phrases: a line for each prefix and the words after it.
+
+    The entries of a stripe are dealt to ``tables`` parts, so a prefix with any number of next words burdens no task.
+    """
     share = _Share(rows)
     short, long = (told.filter(pc.equal(told.column("long"), x)) for x in (False, True))
     found = share.short()
@@ -151,25 +156,34 @@ def _stripes(rows: pa.Table, told: pa.Table, longest: int) -> pa.Table:
     more = share.long(found[1], frequent[1], longest)
     found, frequent = found + more, frequent + share.frequent(more, long)
     # no word at all is the prefix of single words; the empty word there counts rare ones too
-    words = [(share.words[int(w)].as_py(), n) for w, n in zip(*_counted(found[0], frequent[0]))]
-    first = pa.Table.from_pylist([{"prefix": "", "next": [("", len(found[0].places)), *words]}], STRIPE)
-    out = [first, *(_stripe_rows(share.words, *level) for level in zip(found, found[1:], frequent[1:]))]
-    return pa.concat_tables(out).add_column(0, "lang", pa.array([share.lang] * sum(map(len, out)), pa.string()))
-
-
-def _counted(phrases: _Phrases, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Last word and count of each frequent phrase."""
-    return phrases.spelt[-1][frequent], np.bincount(phrases.which, minlength=len(frequent))[frequent]
-
-
-def _stripe_rows(words: pa.Array, prefixes: _Phrases, longer: _Phrases, frequent: np.ndarray) -> pa.Table:
-    """A row for each prefix of frequent phrases: the words after it and their counts."""
-    following, counts = _counted(longer, frequent)
-    # phrases come in the order of their prefixes
-    prefix, start = np.unique(longer.prefix[frequent], return_index=True)
-    spelt = [words.take(pa.array(word[prefix])) for word in prefixes.spelt]
-    return pa.table([pc.binary_join_element_wise(*spelt, " "), pa.MapArray.from_arrays(
-        pa.array(np.append(start, len(counts)), pa.int32()), words.take(pa.array(following)), pa.array(counts))], STRIPE)
+    part, prefix, following, counts = [np.zeros(1, np.int64)], [""], [""], [np.array([len(found[0].places)])]
+    for phrases, kept in zip(found, frequent):
+        spelt = [share.words.take(pa.array(word[kept])) for word in phrases.spelt]
+        part.append(tallies.table_of(share.hashes(phrases)[kept], tables).astype(np.int64))
+        prefix += pc.binary_join_element_wise(*spelt[:-1], " ").to_pylist() if spelt[1:] else [""] * len(spelt[0])
+        following += spelt[-1].to_pylist()
+        counts.append(np.bincount(phrases.which, minlength=len(kept))[kept])
+    part, counts = np.concatenate(part), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(part, kind="stable")  # phrases of one prefix stay together
+    out = []
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        lines = ["\t".join([first, *(following[k] for k in same)]) for first, same in groupby(own, prefix.__getitem__)]
+        out.append((share.lang, int(part[own[0]]), "\n".join(lines), tallies.pack(counts[own])))
+    return pa.table(dict(zip(STRIPE_COLUMNS, map(list, zip(*out)))))
+
+
+def _merge(lang: str, sent: pa.Table) -> pa.Table:
+    """Add up stripes entry by entry."""
+    merged: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    for text, packed in zip(sent.column("stripes").to_pylist(), sent.column("counts").to_pylist()):
+        counts = iter(tallies.unpack(packed, np.int64).tolist())
+        for line in text.split("\n"):
+            prefix, *following = line.split("\t")
+            stripe = merged[prefix]
+            for word in following:
+                stripe[word] += next(counts)
+    entries = [(lang, prefix, word, n) for prefix, stripe in merged.items() for word, n in stripe.items()]
+    return pa.table(dict(zip(("lang", "prefix", "next", "n"), map(list, zip(*entries)))))
 
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contained_percent: int = CONTAINED_PERCENT,
@@ -182,8 +196,6 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
     A phrase is left out if a longer one around it is nearly as frequent (``contained_percent`` of ``a``).
     ``n`` counts the words of the language. Ranks go by score, then ``a``, then the phrase itself. A null
     language counts as 'und', and null texts as empty.
-
-    A merged stripe stays one row an entry, so a prefix with any number of next words burdens no single task.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
@@ -197,10 +209,9 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
             lambda rows, found: _send_long(rows, found, longest, tables), tallies.SENT)
         told = told.union(tallies.totals(long, least).withColumn("long", F.lit(True)))
         stripes = by_share.cogroup(told.groupBy("share")).applyInArrow(
-            lambda rows, found: _stripes(rows, found, longest), STRIPES)
-        merged = scratch.table(
-            stripes.select("lang", "prefix", F.explode("next").alias("next", "n"))
-            .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")), "stripes")
+            lambda rows, found: _stripes(rows, found, longest, tables), STRIPES)
+        merged = scratch.table(stripes.groupBy("lang", "part").applyInArrow(
+            lambda key, sent: _merge(key[0].as_py(), sent), "lang string, prefix string, next string, n long"), "stripes")
         return blocks.materialise(_ranked(merged, least, contained_percent, best), "phrases")
 
 

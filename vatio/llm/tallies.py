@@ -36,10 +36,15 @@ def tables(text_bytes: int) -> int:
     return -(-text_bytes // TABLE_BYTES) or 1
 
 
+def table_of(values: np.ndarray, tables: int) -> np.ndarray:
+    """Tables hold even ranges of hashes, so sorted items stay sorted."""
+    return ((values >> np.uint64(32)) * np.uint64(tables)) >> np.uint64(32)
+
+
 def send(share: int, values: np.ndarray, tables: int) -> pa.RecordBatch:
     """The items of one share, as a row for each of ``tables`` that any belong to."""
     values, counts = np.unique(values, return_counts=True)
-    table = ((values >> np.uint64(32)) * np.uint64(tables)) >> np.uint64(32)  # even ranges, so still sorted
+    table = table_of(values, tables)
     used, start = np.unique(table, return_index=True)
     ends = [*start[1:], len(values)]
     return pa.record_batch({
