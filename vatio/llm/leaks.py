@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vatio.llm import blocks
 
-Q = 6
+Q = 8
 EDIT_SHARE = 0.1
 SHORTEST = Q
 SLICE_BYTES = 1 << 20
@@ -51,9 +51,8 @@ def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _q_grams(data: np.ndarray) -> np.ndarray:
     """The ``Q`` bytes from each place on as one number."""
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    eight = np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1)).copy().view("<u8").ravel()
-    return eight & np.uint64((1 << 8 * Q) - 1)
+    padded = np.concatenate((data, np.zeros(Q, np.uint8)))
+    return np.lib.stride_tricks.as_strided(padded, (len(data), Q), (1, 1)).copy().view("<u8").ravel()
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -167,7 +166,7 @@ def find_leaks(docs: DataFrame, passages: DataFrame, edit_share: float = EDIT_SH
     """Add ``leaks`` to every row of ``docs``: the passages (item_id, text) that its text holds.
 
     A passage counts if at most ``edit_share`` of its bytes were changed, case, space and punctuation aside
-    (under twelve letters, none);
+    (but no more than one for every ``Q`` letters after the first ``Q``, which matters below 32 letters);
     each is listed once, with its fewest edits and about where it starts, in bytes. Null and empty texts hold
     none; passages that are null or shorter than ``SHORTEST`` letters say nothing and match nothing. Passages
     are read in blocks of ``PASSAGE_BYTES``; each block is sent to all tasks and takes one pass.
