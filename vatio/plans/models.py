@@ -9,25 +9,26 @@ is the largest unit of work.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vatio.functions.time import hour_of
 from vatio.plans import inputs, positions, prices as price_plans, report
 from vatio.schemas import BUY, MAIN_PORTFOLIO
-from vatio.session import shared_dir
+from vatio.session import computed_once
 
 # Candidate weights of the latest value against the trailing mean.
 BLEND_WEIGHTS = (1.0, 0.75, 0.5, 0.25, 0.0)
 HOLDOUT_SHARE = 0.2
 
 
-def _holdout_start(days: DataFrame, column: str = "day") -> F.Column:
+def _holdout_start(days: DataFrame) -> dt.date | None:
     """The first held-out day: the last 20% of the distinct days (at least one) are held out."""
-    distinct = days.select(column).distinct()
-    n = distinct.agg(F.count(F.lit(1))).scalar()
-    k = F.greatest(F.lit(1), F.ceil(n * F.lit(HOLDOUT_SHARE)))
-    ranked = distinct.withColumn("_r", F.row_number().over(Window.orderBy(F.col(column).desc())))
-    return ranked.where(F.col("_r") == k).select(column).scalar()
+    distinct = days.select("day").distinct()
+    held_out = max(1, math.ceil(distinct.count() * HOLDOUT_SHARE))
+    return distinct.orderBy(F.col("day").desc()).limit(held_out).agg(F.min("day")).first()[0]
 
 
 def _blend(latest: F.Column, mean: F.Column) -> list:
@@ -42,7 +43,7 @@ def price_forecast_next_day(spark: SparkSession, root: str, trailing_days: int =
     ``trailing_days`` priced days, with w chosen by the lowest mean absolute
     percentage error on the training days.
     """
-    daily = price_plans.daily_price_series(spark, root)
+    daily = computed_once(price_plans.daily_price_series(spark, root))
     order = Window.orderBy("day")
     prev = F.lag("price", 1).over(order)
     mean = F.avg("price").over(order.rowsBetween(-trailing_days, -1))
@@ -52,8 +53,8 @@ def price_forecast_next_day(spark: SparkSession, root: str, trailing_days: int =
     long = feats.select("day", "actual", F.explode(cands).alias("c")).select("day", "actual", "c.w", "c.f")
     err = F.abs(F.col("f") - F.col("actual")) / F.abs(F.col("actual"))
     train = long.where((F.col("day") < cut) & F.col("f").isNotNull() & (F.col("actual") != 0))
-    best = train.groupBy("w").agg(F.avg(err).alias("_mape")).orderBy("_mape", F.col("w").desc()).limit(1)
-    w = F.coalesce(best.select("w").scalar(), F.lit(1.0))
+    best = train.groupBy("w").agg(F.avg(err).alias("_mape")).orderBy("_mape", F.col("w").desc()).first()
+    w = F.lit(best["w"] if best else 1.0)
     held = feats.where(F.col("day") >= cut)
     forecast = F.when(F.col("_prev").isNull(), F.lit(None)).otherwise(
         w * F.col("_prev") + (F.lit(1.0) - w) * F.coalesce(F.col("_mean"), F.col("_prev")))
@@ -67,7 +68,8 @@ def commitment_forecast(spark: SparkSession, root: str, trailing_days: int = 7)
     its previous ``trailing_days`` totals (0 for a plant without history),
     with w chosen on the training days by total absolute error.
     """
-    tot = positions.daily_commitment_totals(spark, root).select("plant", "day", F.col("commitment_kwh").alias("actual"))
+    tot = computed_once(positions.daily_commitment_totals(spark, root).select(
+        "plant", "day", F.col("commitment_kwh").alias("actual")))
     order = Window.partitionBy("plant").orderBy("day")
     prev = F.lag("actual", 1).over(order)
     mean = F.avg("actual").over(order.rowsBetween(-trailing_days, -1))
@@ -77,8 +79,8 @@ def commitment_forecast(spark: SparkSession, root: str, trailing_days: int = 7)
                       for w, c in _blend(F.col("_prev"), F.col("_mean"))])
     train = feats.where(F.col("day") < cut).select("actual", F.explode(cands).alias("c"))
     best = (train.groupBy(F.col("c.w").alias("w")).agg(F.sum(F.abs(F.col("c.f") - F.col("actual"))).alias("_e"))
-            .orderBy("_e", F.col("w").desc()).limit(1))
-    w = F.coalesce(best.select("w").scalar(), F.lit(1.0))
+            .orderBy("_e", F.col("w").desc()).first())
+    w = F.lit(best["w"] if best else 1.0)
     forecast = F.coalesce(w * F.col("_prev") + (F.lit(1.0) - w) * F.coalesce(F.col("_mean"), F.col("_prev")),
                           F.lit(0.0))
     return feats.where(F.col("day") >= cut).select("plant", "day", forecast.alias("forecast"), "actual")
@@ -102,17 +104,18 @@ def trade_side_classifier(spark: SparkSession, root: str, portfolio=MAIN_PORTFOL
     the lowest mean log loss over the training days on which the plant
     already has a week of history, then applied to the held-out days.
     """
-    readings = inputs.readings(spark, root)
+    readings = computed_once(inputs.readings(spark, root))
     bounds = readings.where(F.col("ts").isNotNull()).agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
-    rows = report.position_report(spark, root, portfolio, bounds["a"], bounds["b"])
-    shared_dir(spark)
-    labels = rows.groupBy("plant", "day").agg(
+    _, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, bounds["a"], bounds["b"])
+    rows = report.build_position_report(readings, commitments, records, plants, bounds["a"], bounds["b"])
+    labels = computed_once(rows.groupBy("plant", "day").agg(
         F.max((F.col("operation") == BUY).cast("int")).alias("label"),
         F.first("capacity_kwh").alias("capacity_kwh"),
         F.first("commitment_kwh").alias("commitment_kwh"),
-    ).checkpoint()
+    ))
     cut = _holdout_start(labels)
-    overall = F.coalesce(labels.where(F.col("day") < cut).agg(F.avg("label")).scalar(), F.lit(0.5))
+    rate_before = labels.where(F.col("day") < cut).agg(F.avg("label")).first()[0]
+    overall = F.lit(0.5 if rate_before is None else rate_before)
     earlier = Window.partitionBy("plant").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     mean_commit = F.avg("commitment_kwh").over(earlier)
     gap = F.log1p(F.greatest(F.col("capacity_kwh"), F.lit(0.0))) - F.log1p(F.greatest(mean_commit, F.lit(0.0)))
@@ -135,9 +138,8 @@ def trade_side_classifier(spark: SparkSession, root: str, portfolio=MAIN_PORTFOL
     loss = -(F.col("label") * F.log(p) + (F.lit(1) - F.col("label")) * F.log(F.lit(1.0) - p))
     train = feats.where((F.col("day") < cut) & (F.col("_n") >= MIN_HISTORY)).select("label", F.explode(grid).alias("c"))
     best = (train.groupBy(F.col("c.w").alias("w"), F.col("c.b").alias("b")).agg(F.avg(loss).alias("_loss"))
-            .orderBy("_loss", "b", F.col("w").desc()).limit(1))
-    w = F.coalesce(best.select("w").scalar(), F.lit(2.0))
-    b = F.coalesce(best.select("b").scalar(), F.lit(0.0))
+            .orderBy("_loss", "b", F.col("w").desc()).first())
+    w, b = (F.lit(best["w"]), F.lit(best["b"])) if best else (F.lit(2.0), F.lit(0.0))
     return feats.where(F.col("day") >= cut).select(
         "plant", "day", prob(w, b).alias("p_buy"), F.col("label").cast("int").alias("label"))
 
@@ -157,8 +159,8 @@ def capacity_anomaly_detection(spark: SparkSession, root: str, threshold: float
     """
     from vatio.operators.keys import join_keys
 
-    r = inputs.readings(spark, root).where(F.col("plant").isNotNull() & F.col("ts").isNotNull() & F.col("kwh").isNotNull())
-    r = r.withColumn("hod", F.hour("ts"))
+    usable = F.col("plant").isNotNull() & F.col("ts").isNotNull() & F.col("kwh").isNotNull()
+    r = computed_once(inputs.readings(spark, root).where(usable)).withColumn("hod", F.hour("ts"))
     keys = ["plant", "unit", "hod"]
     med = r.groupBy(*keys).agg(F.percentile_approx("kwh", 0.5, 1000).alias("median_kwh"))
     dev = join_keys(r, med, keys, "left", null_equal=["unit"]).withColumn(

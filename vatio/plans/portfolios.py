@@ -15,6 +15,8 @@ from vatio.operators import portfolio as portfolio_ops, prices as price_ops, tot
 from vatio.operators.portfolio import all_portfolio_plants, filter_portfolio
 from vatio.plans import inputs, report
 from vatio.schemas import BUY, END_DAY, MAIN_PORTFOLIO, PRICE_VARIABLE, SELL, START_DAY
+from vatio.session import computed_once
+from vatio.sources import dispatch, tables
 
 
 def _report_rows(spark, root, portfolio, start_day, end_day) -> DataFrame:
@@ -148,36 +150,36 @@ def revaluation_by_version(spark: SparkSession, root: str, portfolio=MAIN_PORTFO
 
 def late_data_impact(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                      end_day=END_DAY) -> DataFrame:
-    """How late commitment messages changed each report plant-day against what was known at 00:00."""
-    from vatio.sources import dispatch, tables
+    """How late commitment messages changed each report plant-day against what was known at 00:00.
 
-    readings, commitments, _, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
-    pos = report.plant_days(readings, commitments, plants, start_day, end_day)
-    records = tables.dispatch_records(spark, root)
-    parsed = dispatch.parse_messages(records).where(F.col("reason").isNull())
-    early_msgs = parsed.where(F.col("received_at") < day_start(F.to_date("hour")))
-    codes = plants.select("plant") if plants is not None else None
-    early = dispatch.commitments_from_messages(early_msgs, codes, start_day, end_day)
-    early_tot = totals.commitment_totals(early).select("plant", "day", F.col("commitment_kwh").alias("early"))
-    late = (
-        commitments.where(F.col("received_at") >= day_start("day"))
-        .groupBy("plant", "day").agg(F.count(F.lit(1)).alias("late_messages"))
-    )
-    out = pos.join(early_tot, ["plant", "day"], "left").join(late, ["plant", "day"], "left")
-    return out.where(~F.col("early").eqNullSafe(F.col("commitment_kwh"))).select(
-        "plant", "day", F.col("early").alias("early_commitment_kwh"),
-        F.col("commitment_kwh").alias("final_commitment_kwh"),
-        F.coalesce("late_messages", F.lit(0)).cast("long").alias("late_messages"),
-    )
+    The message log is read once: each (plant, unit, hour) keeps its last
+    message and its last one from before the day began.
+    """
+    plants = portfolio_ops.portfolio_plants(inputs.members(spark, root), portfolio) if portfolio is not None else None
+    messages = dispatch.usable_messages(tables.dispatch_records(spark, root), plants, start_day, end_day)
+    begin = day_start(F.to_date("hour"))
+    order = F.struct("received_at", "msg_offset")
+    hours = messages.groupBy("plant", "unit", "hour").agg(
+        F.max_by(F.struct("kwh", "received_at"), order).alias("final"),
+        F.max_by(F.struct("kwh"), F.when(F.col("received_at") < begin, order)).alias("early"),
+    )
+    days = hours.groupBy("plant", F.to_date("hour").alias("day")).agg(
+        F.when(F.count("early") > 0, totals.skip_missing_sum("early.kwh")).alias("early_commitment_kwh"),
+        totals.skip_missing_sum("final.kwh").alias("final_commitment_kwh"),
+        F.count_if(F.col("final.received_at") >= begin).alias("late_messages"),
+    ).where(~F.col("early_commitment_kwh").eqNullSafe(F.col("final_commitment_kwh")))
+    capacity = totals.capacity_totals(filter_portfolio(inputs.readings(spark, root), plants)).select("plant", "day")
+    return days.join(capacity, ["plant", "day"])
 
 
 def report_reconciliation(spark: SparkSession, root: str, portfolio=MAIN_PORTFOLIO, start_day=START_DAY,
                           end_day=END_DAY) -> DataFrame:
     """Per portfolio plant, report energy totals against the sums of the underlying readings."""
     readings, commitments, _, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
+    readings = computed_once(filter_portfolio(readings.where(F.col("ts").isNotNull()), plants))
     pos = report.plant_days(readings, commitments, plants, start_day, end_day)
     cap_in = (
-        portfolio_ops.filter_portfolio(readings.where(F.col("ts").isNotNull()), plants)
+        readings
         .groupBy("plant").agg(totals.skip_missing_sum("kwh").alias("input_capacity_kwh"))
     )
     com_in = commitments.groupBy("plant").agg(totals.skip_missing_sum("kwh").alias("input_commitment_kwh"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the shared folder, owned by one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept below the shared folder, for jobs that read it more than once."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -52,12 +52,20 @@ def commitments(records: DataFrame, plants=None, start_day=None, end_day=None) -
     """De-duplicated hourly commitments.
 
     Columns: plant, unit, hour, day, kwh, received_at, msg_offset. Codes are
-    kept exactly as sent; kwh null stays null. ``plants`` (a DataFrame with a
-    ``plant`` column or a list of codes) and the day range restrict the
-    messages before de-duplication, which gives the same rows as filtering
-    afterwards because plant and hour are part of the de-duplication key,
-    while shuffling only the messages that matter.
+    kept exactly as sent; kwh null stays null. The plants and the day range
+    restrict the messages before de-duplication, which gives the same rows as
+    filtering afterwards because plant and hour are part of the
+    de-duplication key, while shuffling only the messages that matter.
     """
+    return latest_per_hour(usable_messages(records, plants, start_day, end_day)).select(
+        "plant", "unit", "hour", F.to_date("hour").alias("day"), "kwh", "received_at", "msg_offset"
+    )
+
+
+def usable_messages(records: DataFrame, plants=None, start_day=None, end_day=None) -> DataFrame:
+    """Parsed messages that aren't rejected, of the given plants (codes, or a DataFrame with ``plant``) and days."""
+    from vatio.operators.portfolio import filter_portfolio
+
     records = records.where(F.col("CodigoPlanta").isNotNull())
     # Usable hours are ISO text starting with the date, so a day range is also a
     # range of the raw text; stated on the raw column it reaches the Parquet scan.
@@ -66,23 +74,14 @@ def commitments(records: DataFrame, plants=None, start_day=None, end_day=None) -
     if end_day is not None:
         records = records.where(
             F.col("FechaHora") < F.date_format(F.date_add(F.to_date(F.lit(end_day)), 1), "yyyy-MM-dd"))
-    return commitments_from_messages(parse_messages(records).where(F.col("reason").isNull()), plants,
-                                     start_day, end_day)
-
-
-def commitments_from_messages(usable: DataFrame, plants=None, start_day=None, end_day=None) -> DataFrame:
-    """De-duplicate already parsed, usable messages (see ``commitments``)."""
-    from vatio.operators.portfolio import filter_portfolio
-
+    usable = parse_messages(records).where(F.col("reason").isNull())
     if plants is not None:
         usable = filter_portfolio(usable, plants)
     if start_day is not None:
         usable = usable.where(F.to_date("hour") >= F.to_date(F.lit(start_day)))
     if end_day is not None:
         usable = usable.where(F.to_date("hour") <= F.to_date(F.lit(end_day)))
-    return latest_per_hour(usable).select(
-        "plant", "unit", "hour", F.to_date("hour").alias("day"), "kwh", "received_at", "msg_offset"
-    )
+    return usable
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:

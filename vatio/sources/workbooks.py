@@ -10,7 +10,8 @@ workbook at a time and hands its rows on in chunks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -133,6 +134,41 @@ def _decode_outcomes(batches):
     yield from _frames(rows())
 
 
+REVISIONS = "file_name string, uploads bigint, first_upload timestamp_ntz, last_upload timestamp_ntz, changed_cells bigint"
+
+
+def _cells(rows: list[tuple]) -> dict[tuple, float | None]:
+    """Capacity by plant, unit and time; of repeated keys the first with a value counts."""
+    cells = {}
+    for _, _, plant, unit, ts, kwh in rows:
+        if cells.get((plant, unit, ts)) is None:
+            cells[plant, unit, ts] = kwh
+    return cells
+
+
+def _compare_revisions(batches):
+    """One row for each name with several readable uploads; at most three workbooks are held at a time."""
+    uploads = (u for pdf in batches for u in zip(pdf["file_name"], pdf["uploaded_at"], pdf["file_id"], pdf["content"]))
+    for name, versions in groupby(uploads, key=itemgetter(0)):
+        readable, times = 0, []
+        for _, uploaded_at, file_id, content in versions:
+            rows = _rows_if_readable(file_id, content)
+            if rows is None:
+                continue
+            readable += 1
+            oldest = rows
+            newest = rows if readable == 1 else newest
+            if not pd.isna(uploaded_at):
+                times = [*times[:1], uploaded_at]
+        if readable > 1:
+            before, after = _cells(oldest), _cells(newest)
+            changed = len(before.keys() ^ after.keys()) + sum(before[k] != after[k] for k in before.keys() & after.keys())
+            yield pd.DataFrame({
+                "file_name": [name], "uploads": [readable],
+                "first_upload": pd.Series(times[-1:] or [None], dtype="datetime64[us]"),
+                "last_upload": pd.Series(times[:1] or [None], dtype="datetime64[us]"), "changed_cells": [changed]})
+
+
 def _spread(uploads: DataFrame, key: str) -> DataFrame:
     """Hash-partition uploads on ``key`` before decoding: over all cores, and further the more bytes there are."""
     size = int(str(uploads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -153,6 +189,12 @@ def upload_outcomes(uploads: DataFrame) -> DataFrame:
     return _by_name(uploads).mapInPandas(_decode_outcomes, OUTCOMES)
 
 
+def revisions(uploads: DataFrame) -> DataFrame:
+    """For names with several readable uploads: their number, the first and last upload, and how many values differ
+    between the two. Each upload is decoded once, where those of its name stand together."""
+    return _by_name(uploads).mapInPandas(_compare_revisions, REVISIONS)
+
+
 def decode_capacity_workbooks(uploads: DataFrame) -> DataFrame:
     """Every readable upload, re-uploads included, as its data rows below the header.
 
