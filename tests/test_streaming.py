@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vatio.plans import inputs, expected_sql
-from vatio.streaming import jobs
+from vatio.streaming import changelog, jobs
 from test_expected_sql import _sorted
 
 
@@ -40,7 +40,23 @@ def test_commitment_totals_over_batches_and_restart(spark, small_root, scratch):
     con.sql(f"CREATE VIEW dispatch_records AS SELECT * FROM '{small_root}/dispatch_records.parquet'")
     expected = con.sql(expected_sql.ACCEPTED_COMMITMENT_TOTALS_SQL).fetchall()
     assert _sorted(tuple(r) for r in got) == _sorted(expected)
-    assert len(os.listdir(os.path.join(out, "totals"))) >= 3
+    assert len(os.listdir(os.path.join(out, "totals", "batches"))) >= 3
+
+
+def test_table_reads_alike_with_and_without_snapshots(spark, small_root, scratch, monkeypatch):
+    land, chunks = _land(small_root, scratch, 5)
+    for i in range(5):
+        _add(land, chunks, i)
+    found = []
+    for every in (2, 100):
+        monkeypatch.setattr(changelog, "COMPACT_EVERY", every)
+        out = os.path.join(scratch, f"every-{every}")
+        jobs.run_commitment_totals(spark, land, out, max_files_per_trigger=1)
+        jobs.run_late_arrivals(spark, land, f"{out}-late", max_files_per_trigger=1)
+        assert os.path.isdir(os.path.join(out, "totals", "snapshots")) == (every == 2)
+        found.append([_sorted(tuple(r) for r in table.read(spark).collect())
+                      for table in (jobs._totals(out), jobs._late(f"{out}-late"))])
+    assert found[0] == found[1] and all(found[0])
 
 
 def test_dedup_equals_batch_ingest_after_restart(spark, small_root, scratch):
@@ -86,7 +102,7 @@ def test_shortfall_alerts_match_sequential_replay(spark, small_root, scratch):
     for i in range(3):
         _add(land, chunks, i)
         jobs.run_shortfall_alerts(spark, land, out, max_files_per_trigger=1)
-    rows = jobs.Changelog(os.path.join(out, "alerts")).read(spark, jobs.st.ALERTS).drop("batch").collect()
+    rows = jobs.read_shortfall_alerts(spark, out).collect()
     got = sorted((r.plant, r.day, r.alert_offset, r.committed_kwh, r.capacity_kwh) for r in rows)
     assert got == _brute_force_alerts(spark, small_root)
 

@@ -6,55 +6,74 @@ the shared folder and return the resulting table.
 Running ``run_*`` again with the same folder resumes from the checkpoint:
 already processed input is not read again and committed batches are not
 written again.
+
+What a stream must remember of earlier messages lies in typed tables
+partitioned by day. A micro-batch reads back only the days it touches, so
+messages may come late by any time and nothing has to expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vatio import schemas
-from vatio.functions.money import round_half_even, trade_side, value_position
 from vatio.functions.time import day_start, hour_of
 from vatio.operators import joins, totals
 from vatio.operators.portfolio import filter_portfolio
 from vatio.plans import inputs, report
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, START_DAY
-from vatio.session import run_dir
+from vatio.session import computed_once, run_dir
 from vatio.sources import dispatch, prices, tables, workbooks
-from vatio.streaming import state as st
-from vatio.streaming.changelog import Changelog, latest_per_key, run_available
+from vatio.streaming.changelog import Changelog, run_available
+
 
+def _counted(messages: DataFrame) -> DataFrame:
+    """The message that counts for every plant, unit and hour of a micro-batch."""
+    return dispatch.latest_per_hour(messages).withColumn("day", F.to_date("hour"))
 
-def _usable_messages(stream: DataFrame) -> DataFrame:
-    """Parsed messages with a plant and a readable hour, plus their day."""
-    parsed = dispatch.parse_messages(stream).where(F.col("reason").isNull()).drop("reason")
-    return parsed.withColumn("day", F.to_date("hour"))
 
+def _commitments(path: str, by_day: bool = True) -> Changelog:
+    return Changelog(path, schemas.COMMITMENTS, ["plant", "unit", "hour"], ["received_at", "msg_offset"], by_day=by_day)
+
+
+def _summarise_days(stream: DataFrame, checkpoint: str, prepare: Callable[[DataFrame], DataFrame], entries: Changelog,
+                    summarise: Callable[[DataFrame], DataFrame], results: Changelog) -> None:
+    """Add each micro-batch to ``entries`` and write the summaries of the days it touches anew."""
 
-def _to_changelog(df: DataFrame, log: Changelog, mode: str, checkpoint: str, transform=None):
     def write(batch: DataFrame, batch_id: int):
-        log.write(transform(batch) if transform else batch, batch_id)
+        entries.write(prepare(batch), batch_id)
+        touched = entries.days(batch.sparkSession, batch_id)
+        results.write(summarise(entries.read(batch.sparkSession, touched, batch_id + 1)), batch_id)
 
-    return run_available(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+    run_available(stream, write, checkpoint)
 
 
 # -- commitment totals ------------------------------------------------------
 
+TOTALS = "plant string, day date, commitment_kwh double, messages bigint"
+
+
+def _totals(folder: str) -> Changelog:
+    return Changelog(f"{folder}/totals", TOTALS, ["plant", "day"])
+
+
 def run_commitment_totals(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None,
                           accept_hours_after_day: int = 48) -> None:
     """Plant-day totals from the dispatch stream, accepting messages up to 48 h after their day ends."""
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    limit = F.timestamp_add("HOUR", F.lit(24 + accept_hours_after_day), day_start("day"))
-    msgs = _usable_messages(stream).where(F.col("received_at") < limit)
-    updates = msgs.groupBy("plant", "day").applyInPandasWithState(
-        st.latest_totals, st.TOTALS, st.STATE, "update", GroupStateTimeout.NoTimeout)
-    _to_changelog(updates, Changelog(f"{folder}/totals"), "update", f"{folder}/checkpoint")
+    limit = F.timestamp_add("HOUR", F.lit(24 + accept_hours_after_day), day_start(F.to_date("hour")))
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        return _counted(dispatch.usable_messages(batch).where(F.col("received_at") < limit))
+
+    _summarise_days(stream, f"{folder}/checkpoint", accepted, _commitments(f"{folder}/commitments"),
+                    totals.commitment_totals, _totals(folder))
 
 
 def read_commitment_totals(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Changelog(f"{folder}/totals").read(spark, st.TOTALS)
-    return latest_per_key(rows, ["plant", "day"], ["batch"]).drop("batch")
+    return _totals(folder).read(spark)
 
 
 def streaming_commitment_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -67,24 +86,20 @@ def streaming_commitment_totals(spark: SparkSession, root: str, folder: str | No
 # -- clean commitments ------------------------------------------------------
 
 def run_commitment_dedup(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
-    """Stream the dispatch log into the clean commitments log and the quarantine of rejected messages."""
+    """Stream the dispatch log into the clean commitments table and the quarantine of rejected messages."""
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    clean_log, rejected_log = Changelog(f"{folder}/commitments"), Changelog(f"{folder}/rejected")
+    clean = _commitments(f"{folder}/commitments", by_day=False)
+    rejected = Changelog(f"{folder}/rejected", "msg_offset bigint, reason string", ["msg_offset"])
 
     def write(batch: DataFrame, batch_id: int):
-        parsed = dispatch.parse_messages(batch)
-        winners = dispatch.latest_per_hour(parsed.where(F.col("reason").isNull())).select(
-            "plant", "unit", "hour", F.to_date("hour").alias("day"), "kwh", "received_at", "msg_offset")
-        clean_log.write(winners, batch_id)
-        rejected_log.write(parsed.where(F.col("reason").isNotNull()).select("msg_offset", "reason")
-                           .dropDuplicates(["msg_offset"]), batch_id)
+        clean.write(_counted(dispatch.usable_messages(batch)), batch_id)
+        rejected.write(dispatch.rejected_messages(batch), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    run_available(stream, write, f"{folder}/checkpoint")
 
 
 def read_clean_commitments(spark: SparkSession, folder: str) -> DataFrame:
-    rows = Changelog(f"{folder}/commitments").read(spark, schemas.COMMITMENTS)
-    return latest_per_key(rows, ["plant", "unit", "hour"], ["received_at", "msg_offset"]).drop("batch")
+    return _commitments(f"{folder}/commitments", by_day=False).read(spark)
 
 
 def streaming_commitment_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -96,117 +111,163 @@ def streaming_commitment_dedup(spark: SparkSession, root: str, folder: str | Non
 
 # -- late arrivals and arrival windows --------------------------------------
 
-LATE = "day date, messages bigint, late bigint, very_late bigint, max_delay_hours double"
+def _arrivals(path: str) -> Changelog:
+    """Messages by offset: copies of one message count once, however late they come."""
+    return Changelog(path, "msg_offset bigint, received_at timestamp_ntz, hour timestamp_ntz, plant string, kwh double, "
+                           "day date", ["msg_offset"], by_day=True)
+
+
+def _late(folder: str) -> Changelog:
+    return Changelog(f"{folder}/late", "day date, messages bigint, late bigint, very_late bigint, max_delay_hours double", ["day"])
 
 
 def run_late_arrivals(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    msgs = dispatch.parse_messages(stream.dropDuplicates(["msg_offset"])).where(F.col("hour").isNotNull())
-    start = day_start(F.to_date("hour"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("hour"), F.col("received_at")) / F.lit(3.6e9)
-    agg = msgs.groupBy(F.to_date("hour").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("received_at") >= start).alias("late"),
-        F.count_if(F.col("received_at") >= F.timestamp_add("DAY", F.lit(1), start)).alias("very_late"),
-        F.max(delay).alias("max_delay_hours"),
-    )
-    _to_changelog(agg, Changelog(f"{folder}/late"), "update", f"{folder}/checkpoint")
+
+    def for_an_hour(batch: DataFrame) -> DataFrame:
+        return dispatch.parse_messages(batch).where(F.col("hour").isNotNull()).withColumn("day", F.to_date("hour"))
+
+    def delays(messages: DataFrame) -> DataFrame:
+        start = day_start("day")
+        delay = F.timestamp_diff("MICROSECOND", F.col("hour"), F.col("received_at")) / F.lit(3.6e9)
+        return messages.groupBy("day").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("received_at") >= start).alias("late"),
+            F.count_if(F.col("received_at") >= F.timestamp_add("DAY", F.lit(1), start)).alias("very_late"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+
+    _summarise_days(stream, f"{folder}/checkpoint", for_an_hour, _arrivals(f"{folder}/messages"), delays, _late(folder))
 
 
 def streaming_late_arrivals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per day, how many commitment messages arrived after the day had begun."""
-    from pyspark.sql.types import _parse_datatype_string
-
     folder = folder or run_dir(spark, "stream_late_arrivals")
     run_late_arrivals(spark, root, folder)
-    rows = Changelog(f"{folder}/late").read(spark, _parse_datatype_string(LATE))
-    return latest_per_key(rows, ["day"], ["batch"]).drop("batch")
+    return _late(folder).read(spark)
 
 
-ARRIVALS = "window_start timestamp_ntz, plant string, messages bigint, kwh double"
+def _windows(folder: str) -> Changelog:
+    return Changelog(f"{folder}/windows", "window_start timestamp_ntz, messages bigint, plants bigint, kwh double",
+                     ["window_start"])
 
 
 def run_arrival_windows(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    msgs = stream.dropDuplicates(["msg_offset"])
-    agg = msgs.groupBy(hour_of("received_at").alias("window_start"), F.col("CodigoPlanta").alias("plant")).agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("Valor").alias("kwh"))
-    _to_changelog(agg, Changelog(f"{folder}/windows"), "update", f"{folder}/checkpoint")
 
+    def received(batch: DataFrame) -> DataFrame:
+        return dispatch.parse_messages(batch).where(F.col("received_at").isNotNull()).withColumn(
+            "day", F.to_date("received_at"))
 
-def streaming_arrival_windows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Arrival volume of commitment messages per one-hour window of receive time.
+    def volumes(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(hour_of("received_at").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_distinct("plant").alias("plants"),
+            F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"))
 
-    The stream keeps one state row per (window, plant); the distinct plant
-    count is the number of non-null plants among a window's latest rows.
-    """
-    from pyspark.sql.types import _parse_datatype_string
+    _summarise_days(stream, f"{folder}/checkpoint", received, _arrivals(f"{folder}/messages"), volumes, _windows(folder))
 
+
+def streaming_arrival_windows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Arrival volume of commitment messages per one-hour window of receive time."""
     folder = folder or run_dir(spark, "stream_arrival_windows")
     run_arrival_windows(spark, root, folder)
-    rows = Changelog(f"{folder}/windows").read(spark, _parse_datatype_string(ARRIVALS))
-    latest = latest_per_key(rows, ["window_start", "plant"], ["batch"])
-    return latest.groupBy("window_start").agg(
-        F.sum("messages").alias("messages"),
-        F.count("plant").alias("plants"),
-        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"),
-    )
+    return _windows(folder).read(spark)
 
 
 # -- shortfall alerts ---------------------------------------------------------
 
+def _alerts(folder: str) -> Changelog:
+    return Changelog(f"{folder}/alerts", "plant string, day date, alert_offset bigint, committed_kwh double, "
+                                         "capacity_kwh double", ["plant", "day"])
+
+
+def first_shortfalls(before: DataFrame, messages: DataFrame, capacity: DataFrame) -> DataFrame:
+    """The message after which each plant-day's running commitment first exceeds its capacity.
+
+    ``before`` holds the commitments that counted so far. Messages take effect
+    in the order of their offset; one replaces an earlier one of the same
+    plant, unit and hour unless it was received before it.
+    """
+    columns = ["plant", "unit", "hour", "kwh", "received_at", "msg_offset"]
+    order = ["is_new", "msg_offset"]
+    slot = Window.partitionBy("plant", "unit", "hour").orderBy(*order)
+    newest = F.max("received_at").over(slot.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        before.select(*columns, F.lit(False).alias("is_new"))
+        .unionByName(messages.select(*columns, F.lit(True).alias("is_new")))
+        .withColumn("_newest", newest)
+        .where(F.col("_newest").isNull() | (F.col("received_at") >= F.col("_newest")))
+        .withColumn("kwh", F.coalesce("kwh", F.lit(0.0)))
+        .select("plant", F.to_date("hour").alias("day"), *order,
+                (F.col("kwh") - F.coalesce(F.lag("kwh").over(slot), F.lit(0.0))).alias("change"))
+    )
+    so_far = Window.partitionBy("plant", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.withColumn("committed_kwh", F.sum("change").over(so_far)).join(capacity, ["plant", "day"])
+    over = running.where(F.col("is_new") & (F.col("committed_kwh") > F.col("capacity_kwh")))
+    first = over.groupBy("plant", "day").agg(
+        F.min(F.struct(F.col("msg_offset").alias("alert_offset"), "committed_kwh", "capacity_kwh")).alias("first"))
+    return first.select("plant", "day", "first.*")
+
+
 def run_shortfall_alerts(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
     """Alert once per plant-day when its running commitment first exceeds declared capacity."""
-    capacity = totals.capacity_totals(inputs.readings(spark, root)).select("plant", "day", "capacity_kwh")
+    capacity = computed_once(totals.capacity_totals(inputs.readings(spark, root)).select("plant", "day", "capacity_kwh"))
     stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    msgs = _usable_messages(stream).join(capacity, ["plant", "day"], "inner")
-    alerts = msgs.groupBy("plant", "day").applyInPandasWithState(
-        st.first_shortfall, st.ALERTS, st.STATE, "update", GroupStateTimeout.NoTimeout)
-    _to_changelog(alerts, Changelog(f"{folder}/alerts"), "update", f"{folder}/checkpoint")
+    counted, alerts = _commitments(f"{folder}/commitments"), _alerts(folder)
+
+    def write(batch: DataFrame, batch_id: int):
+        session, messages = batch.sparkSession, dispatch.usable_messages(batch)
+        counted.write(_counted(messages), batch_id)
+        before = counted.read(session, counted.days(session, batch_id), batch_id)
+        raised = alerts.read(session, before=batch_id)
+        alerts.write(first_shortfalls(before, messages, capacity).join(raised, ["plant", "day"], "left_anti"), batch_id)
+
+    run_available(stream, write, f"{folder}/checkpoint")
+
+
+def read_shortfall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return _alerts(folder).read(spark)
 
 
 def streaming_shortfall_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The first moment each plant-day's committed energy exceeded its declared capacity."""
     folder = folder or run_dir(spark, "stream_shortfall_alerts")
     run_shortfall_alerts(spark, root, folder)
-    rows = Changelog(f"{folder}/alerts").read(spark, st.ALERTS)
-    return latest_per_key(rows, ["plant", "day"], [F.col("alert_offset").desc()]).drop("batch")
+    return read_shortfall_alerts(spark, folder)
 
 
 # -- position updates ---------------------------------------------------------
 
+def _report_table(path: str) -> Changelog:
+    """Report rows by plant-day; a day with several prices has several rows, replaced together."""
+    return Changelog(path, schemas.REPORT, ["plant", "day"], whole_groups=True)
+
+
 def run_position_updates(spark: SparkSession, root: str, folder: str, portfolio=MAIN_PORTFOLIO,
                          start_day=START_DAY, end_day=END_DAY, max_files_per_trigger=None) -> None:
     """Keep report rows current per plant-day while commitment messages stream in."""
     readings, _, records, plants = report.report_inputs(spark, root, portfolio, None, start_day, end_day)
-    capacity = report.plant_days(readings, readings.limit(0).select(
-        "plant", F.col("ts").alias("hour"), F.to_date("ts").alias("day"), "kwh"), plants, start_day, end_day)
-    lookup = report.report_lookup(records, start_day, end_day)
-    base = report.valued(capacity, lookup).drop("amount_raw")
-    Changelog(f"{folder}/base").write(base, 0)
-    stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
-    msgs = _usable_messages(stream)
-    msgs = msgs.where((F.col("day") >= F.to_date(F.lit(start_day))) & (F.col("day") <= F.to_date(F.lit(end_day))))
-    msgs = filter_portfolio(msgs, plants)
-    updates = msgs.groupBy("plant", "day").applyInPandasWithState(
-        st.latest_totals, st.TOTALS, st.STATE, "update", GroupStateTimeout.NoTimeout)
-    cap = capacity.select("plant", "day", "capacity_kwh")
+    capacity = computed_once(totals.capacity_totals(filter_portfolio(readings, plants)).select("plant", "day", "capacity_kwh"))
+    lookup = computed_once(report.report_lookup(records, start_day, end_day))
 
-    def rows_for(batch: DataFrame) -> DataFrame:
-        pos = joins.match_commitments(cap, batch.select("plant", "day", "commitment_kwh")).where(
-            F.col("commitment_kwh").isNotNull())
-        return report.valued(pos, lookup).drop("amount_raw")
+    def rows(commitments: DataFrame, how: str) -> DataFrame:
+        held = capacity.join(commitments.select("plant", "day"), ["plant", "day"], how)
+        return report.valued(joins.match_commitments(held, commitments.select("plant", "day", "commitment_kwh")), lookup)
 
-    _to_changelog(updates, Changelog(f"{folder}/updates"), "update", f"{folder}/checkpoint", rows_for)
+    none_yet = spark.createDataFrame([], TOTALS)
+    _report_table(f"{folder}/base").write(rows(none_yet, "left_anti"), 0)
+    stream = tables.stream_table(spark, root, "dispatch_records", max_files_per_trigger)
+    _summarise_days(
+        stream, f"{folder}/checkpoint",
+        lambda batch: _counted(dispatch.usable_messages(batch, plants, start_day, end_day)),
+        _commitments(f"{folder}/commitments"),
+        lambda commitments: rows(totals.commitment_totals(commitments), "left_semi"),
+        _report_table(f"{folder}/updates"))
 
 
 def read_position_table(spark: SparkSession, folder: str) -> DataFrame:
-    base = Changelog(f"{folder}/base").read(spark, schemas.REPORT)
-    upd = Changelog(f"{folder}/updates").read(spark, schemas.REPORT)
-    last = upd.groupBy("plant", "day").agg(F.max("batch").alias("batch"))
-    current = upd.join(last, ["plant", "day", "batch"], "left_semi")
-    untouched = base.join(last, ["plant", "day"], "left_anti")
-    return untouched.unionByName(current).select(*schemas.REPORT_COLUMNS)
+    base, updates = (_report_table(f"{folder}/{name}").read(spark) for name in ("base", "updates"))
+    return base.join(updates.select("plant", "day"), ["plant", "day"], "left_anti").unionByName(updates)
 
 
 def streaming_position_updates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -218,39 +279,37 @@ def streaming_position_updates(spark: SparkSession, root: str, folder: str | Non
 
 # -- price ingest -------------------------------------------------------------
 
-PRICE_LOG = ("query_day date, response_id bigint, fetched_at timestamp_ntz, rec_index int, ts timestamp_ntz, "
-             "variable string, version string, price double")
-COUNTED_LOG = "query_day date, response_id bigint, fetched_at timestamp_ntz"
-STATUS_LOG = "response_id bigint, query_day date, fetched_at timestamp_ntz, http_status int, status string, records int"
+STATUS = "response_id bigint, query_day date, fetched_at timestamp_ntz, http_status int, status string, records int"
+
+
+def _price_tables(folder: str) -> tuple[Changelog, Changelog]:
+    """Records of the newest response of each day, and that response; one without records empties its day."""
+    newest = ["fetched_at", "response_id"]
+    records = "fetched_at timestamp_ntz, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PRICE_RECORDS)
+    return (Changelog(f"{folder}/records", records, ["query_day"], newest, whole_groups=True),
+            Changelog(f"{folder}/counted", "query_day date, response_id bigint, fetched_at timestamp_ntz", ["query_day"], newest))
 
 
 def run_price_ingest(spark: SparkSession, root: str, folder: str, dataset=schemas.PRICE_DATASET,
                      max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "market_responses", max_files_per_trigger)
-    records_log, status_log = Changelog(f"{folder}/records"), Changelog(f"{folder}/status")
-    counted_log = Changelog(f"{folder}/counted")  # also responses without records: they empty their day
+    records, newest = _price_tables(folder)
+    statuses = Changelog(f"{folder}/status", STATUS, ["response_id"])
 
     def write(batch: DataFrame, batch_id: int):
-        status_log.write(prices.feed_status(batch, dataset), batch_id)
+        statuses.write(prices.feed_status(batch, dataset), batch_id)
         counted = prices.counted_responses(batch, dataset).withColumnRenamed("query_start", "query_day")
-        counted_log.write(counted.select("query_day", "response_id", "fetched_at"), batch_id)
-        recs = prices.price_records(batch, dataset).join(
-            counted.select("response_id", "fetched_at"), "response_id")
-        records_log.write(recs.select("query_day", "response_id", "fetched_at", "rec_index", "ts", "variable",
-                                      "version", "price"), batch_id)
+        newest.write(counted, batch_id)
+        records.write(prices.price_records(batch, dataset).join(
+            counted.select("response_id", "fetched_at"), "response_id"), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    run_available(stream, write, f"{folder}/checkpoint")
 
 
 def read_price_table(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    rows = Changelog(f"{folder}/records").read(spark, _parse_datatype_string(PRICE_LOG))
-    counted = Changelog(f"{folder}/counted").read(spark, _parse_datatype_string(COUNTED_LOG))
-    best = counted.groupBy("query_day").agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
-    keep = best.select("query_day", F.col("_b.response_id").alias("response_id"))
-    return rows.join(keep, ["query_day", "response_id"], "left_semi").dropDuplicates(
-        ["response_id", "rec_index"]).select(*[f.name for f in schemas.PRICE_RECORDS.fields])
+    records, newest = (table.read(spark) for table in _price_tables(folder))
+    return records.join(newest.select("query_day", "response_id"), ["query_day", "response_id"], "left_semi").dropDuplicates(
+        ["response_id", "rec_index"]).select(*schemas.PRICE_RECORDS.names)
 
 
 def streaming_price_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -262,39 +321,33 @@ def streaming_price_ingest(spark: SparkSession, root: str, folder: str | None =
 
 # -- workbook ingest ----------------------------------------------------------
 
-READABLE_LOG = "file_name string, uploaded_at timestamp_ntz, file_id string"
-READING_LOG = ("file_name string, uploaded_at timestamp_ntz, file_id string, row_number int, plant string, "
-               "unit string, ts timestamp_ntz, day date, kwh double")
+def _uploads(folder: str) -> Changelog:
+    """Rows of the newest readable upload of each name, and every upload that is no workbook.
+
+    An upload has a row of its own beside its readings, so an empty workbook also replaces earlier ones.
+    """
+    return Changelog(f"{folder}/uploads", "file_name string, uploaded_at timestamp_ntz, file_id string, row_number int, "
+                     "plant string, unit string, ts timestamp_ntz, day date, kwh double, outcome string, rejected_id string",
+                     ["file_name", "rejected_id"], ["uploaded_at", "file_id"], whole_groups=True)
 
 
 def run_workbook_ingest(spark: SparkSession, root: str, folder: str, max_files_per_trigger=None) -> None:
     stream = tables.stream_table(spark, root, "capacity_workbooks", max_files_per_trigger)
-    rows_log, rejected_log = Changelog(f"{folder}/readings"), Changelog(f"{folder}/rejected")
-    readable_log = Changelog(f"{folder}/readable")  # also uploads without rows: they replace earlier ones
+    uploads = _uploads(folder)
 
     def write(batch: DataFrame, batch_id: int):
-        meta = batch.select("file_id", "file_name", "uploaded_at")
-        rows = workbooks.decode_capacity_workbooks(batch).join(meta, "file_id").select(
-            "file_name", "uploaded_at", "file_id", "row_number", "plant", "unit", "ts",
-            F.to_date("ts").alias("day"), "kwh")
-        rows_log.write(rows, batch_id)
-        status = workbooks.upload_status(batch)
-        readable_log.write(status.where("readable").select("file_name", "uploaded_at", "file_id"), batch_id)
-        rejected_log.write(status.where(~F.col("readable")).select(
-            "file_id", F.lit("not_a_workbook").alias("reason")), batch_id)
+        named = batch.select("file_id", "file_name", "uploaded_at").dropDuplicates(["file_id"])
+        decoded = workbooks.upload_outcomes(batch).where(F.col("outcome") != workbooks.SUPERSEDED)
+        uploads.write(decoded.join(named, "file_id").withColumns({
+            "day": F.to_date("ts"),
+            "rejected_id": F.when(F.col("outcome") == workbooks.REJECTED, F.col("file_id"))}), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    run_available(stream, write, f"{folder}/checkpoint")
 
 
 def read_readings_table(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    rows = Changelog(f"{folder}/readings").read(spark, _parse_datatype_string(READING_LOG))
-    readable = Changelog(f"{folder}/readable").read(spark, _parse_datatype_string(READABLE_LOG))
-    best = readable.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "file_id")).alias("_b"))
-    keep = best.select(F.col("_b.file_id").alias("file_id"))
-    return rows.join(keep, "file_id", "left_semi").dropDuplicates(["file_id", "row_number"]).select(
-        *[f.name for f in schemas.CAPACITY_READINGS.fields])
+    readings = _uploads(folder).read(spark).where(F.col("outcome") == workbooks.READING)
+    return readings.dropDuplicates(["file_id", "row_number"]).select(*schemas.CAPACITY_READINGS.names)
 
 
 def streaming_workbook_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
