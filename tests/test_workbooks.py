@@ -1,4 +1,7 @@
 import datetime as dt
+import io
+import re
+import zipfile
 
 import pytest
 
@@ -92,3 +95,49 @@ def test_ingest_matches_brute_force(spark, odd_root):
 
     got = sorted((r.file_id, r.row_number, r.plant, r.unit, r.ts, r.kwh) for r in inputs.readings(spark, odd_root).collect())
     assert got == expected
+
+
+def _parsed_only(monkeypatch, content):
+    """What the XML parser alone reads from a workbook."""
+    with monkeypatch.context() as m:
+        m.setattr(xlsx, "_plain_rows", lambda *_: None)
+        return xlsx.read_first_sheet(content)
+
+
+def _with_sheet(xml: str) -> bytes:
+    """A workbook whose first sheet holds ``xml`` instead of its own rows."""
+    made = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(sheet({7: ["a", "b"]}, shared_strings=True))) as old, zipfile.ZipFile(made, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            if name.endswith("sheet1.xml"):
+                data = re.sub("<sheetData>.*</sheetData>", lambda _: f"<sheetData>{xml}</sheetData>", data.decode()).encode()
+            new.writestr(name, data)
+    return made.getvalue()
+
+
+PLAIN = ['<row r="2" spans="1:3" ht="15.5"><c r="A2" s="4"/><c r="B2" t="s"><v>1</v></c><c r="C2" s="1"><f>1+1</f><v>2</v></c></row>',
+         '<row r="3"/><row r="4"></row><row r="7"><c r="AB7" t="b"><v>1</v></c><c r="A7" t="inlineStr"><is><t></t></is></c></row><row r="9"/>',
+         '<row r="2"><c r="A2" t="e"><v>#N/A</v></c><c r="B2"><v></v></c><c r="C2" t="str"><v>é x</v></c><c r="D2" t="inlineStr"><v>1</v></c></row>']
+OTHER = ['<row><c><v>1</v></c><c t="str"><v>a &amp; b</v></c></row>', '<row r="2"><c t="n" r="B2"><v>1</v></c></row><!-- x -->', "",
+         '<row r="2"><c r="A2" t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c></row>']
+
+
+@pytest.mark.parametrize("xml", PLAIN + OTHER)
+def test_plain_cells_are_read_as_the_parser_reads_them(monkeypatch, xml):
+    content = _with_sheet(xml)
+    assert xlsx.read_first_sheet(content) == _parsed_only(monkeypatch, content)
+
+
+@pytest.mark.parametrize("xml", PLAIN)
+def test_plain_cells_need_no_element_each(monkeypatch, xml):
+    monkeypatch.setattr(xlsx, "_parsed_rows", lambda *_: pytest.fail("went through the parser"))
+    assert xlsx.read_first_sheet(_with_sheet(xml))[0]
+
+
+# Made-up damage: rows that aren't closed, or opened, or hold a bare ampersand.
+@pytest.mark.parametrize("xml", ['<row r="1"><c r="A1"><v>1</v></c>', '<c r="A1"><v>1</v></c></row>', '<row r="1"><c r="A1"><v>1</v></c></row></row>',
+                                 '<row r="1"><c r="A1"><v>1</v></c><row r="2"><c r="A2"><v>1</v></c></row>', '<row r="1"><c r="A1"><v>&</v></c></row>'])
+def test_a_damaged_sheet_is_no_workbook(xml):
+    with pytest.raises(xlsx.NotAWorkbook):
+        xlsx.read_first_sheet(_with_sheet(xml))
