@@ -2,6 +2,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vatio import schemas
@@ -133,3 +134,34 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, small_root, scratch):
     assert publish.backfill_report(spark, small_root, resumed, *span) == []
     assert _report_rows(publish.read_report_table(spark, once)) == _report_rows(
         publish.read_report_table(spark, resumed))
+
+
+@pytest.mark.parametrize("at_once", [366, 40])
+def test_backfill_computes_days_together_and_each_as_its_own_report(spark, odd_root, scratch, monkeypatch, at_once):
+    build, calls = publish.day_report, []
+    monkeypatch.setattr(publish, "DAYS_AT_ONCE", at_once)
+    monkeypatch.setattr(publish, "day_report", lambda *args: calls.append(args[-2:]) or build(*args))
+    table = os.path.join(scratch, "together")
+    done = publish.backfill_report(spark, odd_root, table)
+    assert len(calls) == -(-len(done) // at_once)
+    found = publish.read_report_table(spark, table)
+    readings, commitments, records, plants = publish.report.report_inputs(spark, odd_root, start_day=None, end_day=None)
+    for day in (done[0], done[len(done) // 2], "2024-07-10"):
+        assert _report_rows(found.where(f"day = '{day}'")) == _report_rows(build(readings, commitments, records, plants, day, day))
+
+
+def test_backfill_takes_prices_from_the_response_for_the_day(spark, scratch, monkeypatch):
+    """A response for one day may also hold the next midnight, which must not price the next day a second time."""
+    day, midnight = dt.date(2024, 7, 9), dt.datetime(2024, 7, 9)
+    one = dt.timedelta(1)
+    readings = spark.createDataFrame([("A", midnight + k * one, day + k * one, 5.0) for k in (0, 1)],
+                                     "plant string, ts timestamp_ntz, day date, kwh double")
+    commitments = spark.createDataFrame([("A", midnight, day, 2.0)], "plant string, hour timestamp_ntz, day date, kwh double")
+    records = spark.createDataFrame([(day + a * one, midnight + b * one, schemas.PRICE_VARIABLE, schemas.PRICE_VERSION, p)
+                                     for a, b, p in ((0, 0, 1.0), (0, 1, 2.0), (1, 1, 3.0))],
+                                    "query_day date, ts timestamp_ntz, variable string, version string, price double")
+    monkeypatch.setattr(publish.report, "report_inputs", lambda *_: (readings, commitments, records, None))
+    table = os.path.join(scratch, "midnight")
+    assert publish.backfill_report(spark, "", table, day, day + 2 * one) == ["2024-07-09", "2024-07-10", "2024-07-11"]
+    assert sorted((r.day, r.price) for r in publish.read_report_table(spark, table).collect()) == [(day, 1.0), (day + one, 3.0)]
+    assert publish.backfill_report(spark, "", table, day, day + 2 * one) == []

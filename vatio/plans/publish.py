@@ -16,14 +16,17 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F, types as T
 
 from vatio import schemas
+from vatio.functions.time import day_start
 from vatio.operators import prices as price_ops
 from vatio.plans import inputs, report
 from vatio.schemas import END_DAY, MAIN_PORTFOLIO, START_DAY
-from vatio.session import run_dir, shared_dir
+from vatio.session import computed_once, run_dir, shared_dir
 from vatio.sinks import csv as csv_sink, files
 from vatio.sinks.days import read_days, replace_days
 from vatio.sources import prices, tables, workbooks
 
+DAYS_AT_ONCE = 366  # a stopped backfill repeats the work on as many days at most
+
 RECEIPT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("registered_at", T.TimestampNTZType()),
@@ -209,40 +212,45 @@ def backfill_report(spark: SparkSession, root: str, table: str, start_day=None,
                     portfolio=MAIN_PORTFOLIO, max_days: int | None = None) -> list[str]:
     """Build the report table day by day; each day commits with its done mark.
 
-    A day is written to a new staging folder and then renamed to
-    ``table/day=<day>``; the rename is the commit and the folder is the done
-    mark, so a day is either absent or complete, and a day already present is
-    never written again. The typed inputs are computed once and cut from
-    their lineage with ``checkpoint()`` into the shared checkpoint folder, so
-    each day reads them instead of decoding the feeds again. ``max_days``
-    stops the run after that many new days (the rest is done on the next run).
+    Days are computed together, up to ``DAYS_AT_ONCE`` in one job, into a new
+    staging folder that holds a folder for each day. Each of these is then
+    renamed to ``table/day=<day>``; the rename is the commit and the folder is
+    the done mark, so a day is either absent or complete, and a day already
+    present is never written again. The typed inputs are written once, so no
+    job decodes the feeds again. ``max_days`` stops the run after that many
+    new days (the rest is done on the next run).
     Returns the days committed by this run.
     """
-    shared_dir(spark)
     readings, commitments, records, plants = report.report_inputs(spark, root, portfolio, None, None, None)
-    if start_day is None or end_day is None:
+    done = {n.split("=", 1)[1] for n in files.list_names(spark, table) if n.startswith("day=")}
+    open_span = start_day is None or end_day is None
+    if open_span:
+        readings = computed_once(readings)
         span = readings.where(F.col("ts").isNotNull()).agg(F.min("day"), F.max("day")).first()
         start_day = start_day or span[0]
         end_day = end_day or span[1]
     if start_day is None or end_day is None:
         return []
-    done = {n.split("=", 1)[1] for n in files.list_names(spark, table) if n.startswith("day=")}
-    todo = [d for d in _days(start_day, end_day) if d.isoformat() not in done]
-    if not todo:
-        return []
-    readings = readings.checkpoint()
-    commitments = commitments.checkpoint()
-    records = records.checkpoint()
-    plants = plants.checkpoint() if plants is not None else None
+    todo = [d for d in _days(start_day, end_day) if d.isoformat() not in done][:max_days]
+    if len(todo) > DAYS_AT_ONCE:
+        readings = readings if open_span else computed_once(readings)
+        commitments, records = computed_once(commitments), computed_once(records)
+    # a day takes its price from the response for that very day
+    records = records.where(F.col("ts") == day_start("query_day"))
     committed = []
-    for day in todo:
-        if max_days is not None and len(committed) >= max_days:
-            break
-        rows = day_report(readings, commitments, records, plants, day, day).drop("day")
-        staging = f"{table}/.staging-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(staging)
-        if files.rename(spark, staging, f"{table}/day={day.isoformat()}"):
-            committed.append(day.isoformat())
+    for first in range(0, len(todo), DAYS_AT_ONCE):
+        days = todo[first : first + DAYS_AT_ONCE]
+        rows = day_report(readings, commitments, records, plants, days[0], days[-1]).where(F.col("day").isin(days))
+        staging = f"{table}/.staging-{uuid.uuid4().hex[:12]}"
+        rows.repartition("day").write.partitionBy("day").parquet(staging)
+        written = set(files.list_names(spark, staging))
+        for day in days:
+            name = f"day={day.isoformat()}"
+            if name not in written:
+                files.make_dirs(spark, f"{staging}/{name}")  # a day without rows is done as well
+            if files.rename(spark, f"{staging}/{name}", f"{table}/{name}"):
+                committed.append(day.isoformat())
+        files.remove_own(spark, staging)
     return committed
 
 
