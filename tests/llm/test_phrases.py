@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vatio.llm import phrases
@@ -53,3 +56,28 @@ def test_phrases_match_plain_counting(spark, rows, monkeypatch, least, longest,
 def test_no_documents_have_no_phrases(spark):
     assert phrases.phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert phrases.phrases(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
+
+
+def test_stripes_name_a_prefix_once():
+    words = pa.array(["new", "york", "city", "times"])
+    spelt = [np.array(x) for x in ([0, 0, 1], [1, 1, 2], [2, 3, 3])]
+    assert phrases._lines(words, spelt, np.array([3, 4, 5])) == "new york\tcity:3\ttimes:4\nyork city\ttimes:5"
+    assert phrases._lines(words, spelt[2:], np.array([3, 4, 5])) == "\tcity:3\ttimes:4\ttimes:5"
+
+
+@pytest.mark.parametrize("at_once", [1, 1 << 20])
+def test_stripes_are_added_up_entry_by_entry(monkeypatch, at_once):
+    monkeypatch.setattr(phrases, "MERGE_BYTES", at_once)
+    merged = phrases._merge("en", pa.table({"stripes": ["\t:7\ta:2\na\tb:1\tc:2", "\t:1\na\tc:5"]}))
+    assert sorted(map(tuple, (row.values() for row in merged.to_pylist()))) == [
+        ("en", "", "", 8), ("en", "", "a", 2), ("en", "a", "b", 1), ("en", "a", "c", 7)]
+
+
+def test_adding_up_stripes_takes_little_memory():
+    """Every phrase is frequent in a large corpus; an object for each took some 500 bytes."""
+    text = "\n".join(f"w{k} x{k}\ty:1\tz:2" for k in range(200_000))
+    tracemalloc.start()
+    merged = phrases._merge("en", pa.table({"stripes": [text, text]}))
+    python, arrow = tracemalloc.get_traced_memory()[1], merged.nbytes
+    tracemalloc.stop()
+    assert len(merged) == 400_000 and python + arrow < 100 * len(merged)

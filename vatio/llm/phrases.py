@@ -6,14 +6,14 @@ of every phrase, those of its parts, and the most frequent phrase around it.
 
 Most phrases are rare, so they are first counted by hash: words and pairs, then
 longer phrases as far as all their pairs are frequent. Stripes hold only what
-turned out frequent, spelt out, which makes their sums exact.
+turned out frequent, spelt out, which makes their sums exact. The more text, the more phrases are
+frequent, so stripes stay packed as text and columns, without objects for each.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +31,15 @@ CONTAINED_PERCENT = 80
 BEST = 2000
 SHARE_BYTES = 4 << 20
 SPLIT_BYTES = 1 << 20
+MERGE_BYTES = 16 << 20
+STRIPE_PARTS = 4  # for each hash table, as stripes hold text where tables hold numbers
 
 END = b"\xff"  # no UTF-8 text holds this byte
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 SHARES = "share long, lang string, words array<string>, codes binary"
-STRIPE_COLUMNS = ("lang", "part", "stripes", "counts")
-STRIPES = "lang string, part long, stripes string, counts binary"
+STRIPES = "lang string, part long, stripes string"
+# Shares are rows of megabytes, so files of them are cut after a few rows, not after the usual hundred at the least.
+SHORT_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def _tokens(texts: list[bytes]) -> pa.Array:
@@ -144,8 +147,22 @@ def _send_long(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.
     return pa.Table.from_batches([share.send(long, tables)])
 
 
+def _lines(words: pa.Array, spelt: list[np.ndarray], counts: np.ndarray) -> str:
+    """Stripes as text: a line for each prefix, then each next word and its count, as in ``new york<tab>city:3``.
+
+    Phrases of one prefix must stand together. No word holds a colon.
+    """
+    *prefix, following = (words.take(pa.array(word)) for word in spelt)
+    new = np.ones(len(counts), bool)
+    new[1:] = np.any([word[1:] != word[:-1] for word in spelt[:-1]], axis=0) if prefix else False
+    start = pc.binary_join_element_wise("\n", pc.binary_join_element_wise(*prefix, " ") if prefix else "", "")
+    entries = pc.binary_join_element_wise(
+        pc.if_else(pa.array(new), start, ""), "\t", following, ":", pa.array(counts).cast(pa.string()), "")
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(entries)], entries), "")[0].as_py()[1:]
+
+
 def _stripes(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.Table:
-    """One share's stripes of frequent phrases: a line for each prefix and the words after it.
+    """One share's stripes of frequent phrases.
 
     The entries of a stripe are dealt to ``tables`` parts, so a prefix with any number of next words burdens no task.
     """
@@ -156,34 +173,36 @@ def _stripes(rows: pa.Table, told: pa.Table, longest: int, tables: int) -> pa.Ta
     more = share.long(found[1], frequent[1], longest)
     found, frequent = found + more, frequent + share.frequent(more, long)
     # no word at all is the prefix of single words; the empty word there counts rare ones too
-    part, prefix, following, counts = [np.zeros(1, np.int64)], [""], [""], [np.array([len(found[0].places)])]
+    lines = defaultdict(list, {0: [f"\t:{len(found[0].places)}"]})
     for phrases, kept in zip(found, frequent):
-        spelt = [share.words.take(pa.array(word[kept])) for word in phrases.spelt]
-        part.append(tallies.table_of(share.hashes(phrases)[kept], tables).astype(np.int64))
-        prefix += pc.binary_join_element_wise(*spelt[:-1], " ").to_pylist() if spelt[1:] else [""] * len(spelt[0])
-        following += spelt[-1].to_pylist()
-        counts.append(np.bincount(phrases.which, minlength=len(kept))[kept])
-    part, counts = np.concatenate(part), np.concatenate(counts).astype(np.int64)
-    order = np.argsort(part, kind="stable")  # phrases of one prefix stay together
-    out = []
-    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        lines = ["\t".join([first, *(following[k] for k in same)]) for first, same in groupby(own, prefix.__getitem__)]
-        out.append((share.lang, int(part[own[0]]), "\n".join(lines), tallies.pack(counts[own])))
-    return pa.table(dict(zip(STRIPE_COLUMNS, map(list, zip(*out)))))
+        part = tallies.table_of(share.hashes(phrases)[kept], tables).astype(np.int64)
+        spelt, counts = [word[kept] for word in phrases.spelt], np.bincount(phrases.which, minlength=len(kept))[kept]
+        order = np.argsort(part, kind="stable")  # phrases of one prefix stay together
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(own):
+                lines[int(part[own[0]])].append(_lines(share.words, [word[own] for word in spelt], counts[own]))
+    return pa.table({"lang": [share.lang] * len(lines), "part": list(lines), "stripes": ["\n".join(x) for x in lines.values()]})
+
+
+def _entries(stripes: pa.Array) -> pa.Table:
+    """What ``_lines`` wrote, as a row for each entry: prefix, next and n."""
+    lines = pc.split_pattern(pc.list_flatten(pc.split_pattern(stripes, "\n")), "\t")
+    words, starts = pc.list_flatten(lines), lines.offsets.to_numpy()[:-1]
+    entry = np.ones(len(words), bool)
+    entry[starts] = False
+    both = pc.list_flatten(pc.split_pattern(words.filter(pa.array(entry)), ":"))
+    prefix = words.take(pa.array(np.repeat(starts, pc.list_value_length(lines).to_numpy() - 1)))
+    return pa.table({"prefix": prefix, "next": both[::2], "n": both[1::2].cast(pa.int64())})
 
 
 def _merge(lang: str, sent: pa.Table) -> pa.Table:
-    """Add up stripes entry by entry."""
-    merged: defaultdict[str, Counter[str]] = defaultdict(Counter)
-    for text, packed in zip(sent.column("stripes").to_pylist(), sent.column("counts").to_pylist()):
-        counts = iter(tallies.unpack(packed, np.int64).tolist())
-        for line in text.split("\n"):
-            prefix, *following = line.split("\t")
-            stripe = merged[prefix]
-            for word in following:
-                stripe[word] += next(counts)
-    entries = [(lang, prefix, word, n) for prefix, stripe in merged.items() for word, n in stripe.items()]
-    return pa.table(dict(zip(("lang", "prefix", "next", "n"), map(list, zip(*entries)))))
+    """Add up stripes entry by entry, some at a time, so that memory is bound by the different entries of a part."""
+    merged = pa.table({"prefix": pa.array([], pa.string()), "next": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    stripes = pa.record_batch({"stripes": sent.column("stripes").combine_chunks()})
+    for some in blocks.text_slices(stripes, "stripes", MERGE_BYTES):
+        every = pa.concat_tables([merged, _entries(some.column("stripes"))])
+        merged = every.group_by(["prefix", "next"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    return merged.select(["prefix", "next", "n"]).add_column(0, "lang", pa.array([lang] * len(merged), pa.string()))
 
 
 def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contained_percent: int = CONTAINED_PERCENT,
@@ -200,7 +219,7 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     with blocks.Scratch(spark) as scratch:
-        shares = scratch.table(texts.mapInArrow(_encode, SHARES), "words")
+        shares = scratch.table(texts.mapInArrow(_encode, SHARES), "words", SHORT_ROW_GROUPS)
         tables = tallies.tables(shares.agg(F.sum(F.length("codes"))).first()[0] or 0)
         short = shares.mapInArrow(lambda batches: _send_short(batches, tables), tallies.SENT)
         told = scratch.table(tallies.totals(short, least), "counts").withColumn("long", F.lit(False))
@@ -209,7 +228,7 @@ def phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, contain
             lambda rows, found: _send_long(rows, found, longest, tables), tallies.SENT)
         told = told.union(tallies.totals(long, least).withColumn("long", F.lit(True)))
         stripes = by_share.cogroup(told.groupBy("share")).applyInArrow(
-            lambda rows, found: _stripes(rows, found, longest, tables), STRIPES)
+            lambda rows, found: _stripes(rows, found, longest, STRIPE_PARTS * tables), STRIPES)
         merged = scratch.table(stripes.groupBy("lang", "part").applyInArrow(
             lambda key, sent: _merge(key[0].as_py(), sent), "lang string, prefix string, next string, n long"), "stripes")
         return blocks.materialise(_ranked(merged, least, contained_percent, best), "phrases")
