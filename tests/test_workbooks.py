@@ -141,3 +141,30 @@ def test_plain_cells_need_no_element_each(monkeypatch, xml):
 def test_a_damaged_sheet_is_no_workbook(xml):
     with pytest.raises(xlsx.NotAWorkbook):
         xlsx.read_first_sheet(_with_sheet(xml))
+
+
+ROW_7 = '<row r="7" spans="1:6"><c r="B7" t="inlineStr"><is><t>ABC1</t></is></c><c r="C7" s="1"><v>45481.5</v></c><c r="D7"><v>2</v></c></row>'
+BELOW = {
+    "cells missing, empty, of other types and beyond the header": (True, ROW_7 + (
+        '<row r="9"><c r="A9"><v>1</v></c><c r="B9" t="s"><v>0</v></c><c r="D9" s="2"/><c r="E9" t="str"><v>U1</v></c><c r="G9"><v>5</v></c></row>')),
+    "a row without any value": (False, ROW_7 + '<row r="8"><c r="B8" s="1"/></row><row r="9"/>'),
+    "a row whose only value is in another column": (False, ROW_7 + '<row r="8"><c r="A8"><v>1</v></c></row>'),
+    "a number that can't be read": (False, ROW_7 + '<row r="8"><c r="B8"><v>1</v></c><c r="D8"><v>x</v></c></row>'),
+    "a column given twice": (False, '<row r="7"><c r="D7"><v>1</v></c><c r="D7"><v>2</v></c></row>'),
+    "columns out of order": (False, '<row r="7"><c r="D7"><v>1</v></c><c r="B7"><v>2</v></c></row>'),
+    "a row numbered above the header": (False, ROW_7 + '<row r="5"><c r="B5"><v>1</v></c></row>'),
+    "a formula": (False, '<row r="7"><c r="D7"><f>1+1</f><v>2</v></c></row>'),
+}
+
+
+@pytest.mark.parametrize("whole_rows, xml", BELOW.values(), ids=BELOW)
+def test_whole_rows_are_read_as_single_cells_are(monkeypatch, whole_rows, xml):
+    header = "".join(f'<c r="{at}6" t="str"><v>{text}</v></c>' for at, text in zip("BCDE", HEADER[1:]))
+    content = _with_sheet(f'<row r="6">{header}</row>{xml}')
+    got = workbooks.decode_workbook("f", content)
+    with monkeypatch.context() as m:
+        m.setattr(xlsx, "_plain_columns", lambda *_: None)
+        assert got == workbooks.decode_workbook("f", content) != []
+    if whole_rows:
+        monkeypatch.setattr(xlsx, "_all_rows", lambda *_: pytest.fail("read cell by cell"))
+        assert workbooks.decode_workbook("f", content) == got
