@@ -168,3 +168,10 @@ def test_whole_rows_are_read_as_single_cells_are(monkeypatch, whole_rows, xml):
     if whole_rows:
         monkeypatch.setattr(xlsx, "_all_rows", lambda *_: pytest.fail("read cell by cell"))
         assert workbooks.decode_workbook("f", content) == got
+
+
+def test_profile_clusters_decode_no_workbook_again(spark, small_root, capsys):
+    from vatio.plans import models
+
+    models.plant_profile_clusters(spark, small_root).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
