@@ -200,10 +200,9 @@ def plant_profile_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     hourly = r.groupBy("plant", "day", hour_of("ts").alias("hour")).agg(F.sum("kwh").alias("kwh"))
     prof = hourly.withColumn("h", F.hour("hour")).groupBy("plant").pivot("h", list(range(24))).agg(F.avg("kwh"))
     cols = [str(h) for h in range(24)]
-    prof = prof.na.fill(0.0, cols)
+    prof = computed_once(prof.na.fill(0.0, cols))  # one small row for each plant, which the clustering reads many times
     mean = sum(F.col(c) for c in cols) / F.lit(24.0)
-    # one small row for each plant, which the clustering reads many times
-    shaped = computed_once(prof.select("plant", mean.alias("mean_kwh"), *[(F.col(c) / mean).alias(f"h{c}") for c in cols]))
+    shaped = prof.select("plant", mean.alias("mean_kwh"), *[(F.col(c) / mean).alias(f"h{c}") for c in cols])
     active = shaped.where(F.col("mean_kwh") > 0)
     data = VectorAssembler(inputCols=[f"h{c}" for c in cols], outputCol="features").transform(active)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
