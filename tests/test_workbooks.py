@@ -3,6 +3,7 @@ import io
 import re
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from vatio import schemas
@@ -170,6 +171,28 @@ def test_whole_rows_are_read_as_single_cells_are(monkeypatch, whole_rows, xml):
         assert workbooks.decode_workbook("f", content) == got
 
 
+@pytest.mark.parametrize("rows", [
+    {7: [0, "ABC1", 45481.0, 1.0, "U1"], 8: [1, "ABC1", 45481.0, 2.5]},
+    {7: [0, "ABC1", "2024-07-08 01:00:00", "7"], 8: [1, "ABC1", "no time", 5.0]},
+    {7: [0, "ABC1", "2024-07-08", 3.0, "U1"], 8: [1, 12.0, 45481.5, "x", 3.5], 9: [2, "", 1e9, None, ""]},
+    {},
+])
+def test_columns_hold_the_rows_without_building_them(monkeypatch, rows):
+    content = sheet(rows)
+    expected = workbooks.decode_workbook("f", content)
+    monkeypatch.setattr(workbooks, "decode_workbook", lambda *_: pytest.fail("built row by row"))
+    uploads = pa.record_batch({"file_id": ["f"], "content": pa.array([content], pa.binary())})
+    assert [row for batch in workbooks._decode_all([uploads]) for row in zip(*(c.to_pylist() for c in batch.columns))] == expected
+
+
+def test_truth_values_are_no_numbers_or_times():
+    header = "".join(f'<c r="{at}6" t="str"><v>{text}</v></c>' for at, text in zip("BCDE", HEADER[1:]))
+    row = '<row r="7"><c r="B7" t="b"><v>1</v></c><c r="C7" t="b"><v>1</v></c><c r="D7" t="b"><v>1</v></c></row>'
+    uploads = pa.record_batch({"file_id": ["f"], "content": pa.array([_with_sheet(f'<row r="6">{header}</row>{row}')], pa.binary())})
+    assert next(workbooks._decode_all([uploads])).to_pylist() == [
+        {"file_id": "f", "row_number": 7, "plant": "TRUE", "unit": None, "ts": None, "kwh": None}]
+
+
 def test_profile_clusters_decode_no_workbook_again(spark, small_root, capsys):
     from vatio.plans import models
 
