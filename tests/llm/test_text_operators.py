@@ -253,6 +253,18 @@ def test_very_long_white_space_is_tokenised(spark):
     assert found == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
 
 
+def test_parts_have_the_tokenizers_own_ids(monkeypatch):
+    definition, rng = packing.read_definition(), random.Random(3)
+    bits = ["a", "b ", " ", "  ", "\n", "\t", "\r\n", "'s", "'", "'re", " 'll", "7", "12", ".", "$%", "_", "|", "é", "ß", "ж", "中", "²", "ª", "×", "\xa0",
+            "\x85", "\x1c", "\u180e", "\u2028", "\u0301", "\x00", "\x7f", "😀", "<|endoftext|>", "Word", " word"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 9))) for _ in range(20_000)]
+    expected = packing.text_encoder(definition).encode_batch_fast(texts, add_special_tokens=False)
+    encoder = packing.PartEncoder(definition, 4)
+    assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == [e.ids for e in expected]
+    monkeypatch.setattr(encoder, "_packed", lambda _: pytest.fail("encoded a part again"))
+    assert encoder.encode("Word word\n7 word") == encoder.encode("Word") + encoder.encode(" word\n7 word")
+
+
 def test_wording_odd_only_over_three_words_scores_lower(spark):
     said = ["we eat fish", "they eat meat"]
     rows = [(k, said[k % 2]) for k in range(20)] + [(20, "we eat meat")]

@@ -8,11 +8,13 @@ planned places by their rank among pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -22,6 +24,12 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SLICE_BYTES = 4 << 20
+KNOWN_PARTS = 400_000  # some 80 MB a task
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁ"  # ranges that hold nothing but letters
+# A text of these characters alone is split here as GPT-2's pattern splits it; other words are left to the tokenizer.
+PLAIN = re.compile(rf"[\t-\r !-;=?-{{}}~{LETTERS}]*")
+PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
+WORD = re.compile(r"(?= \S)")  # the pattern begins a new part here, whatever stands around it
 
 
 def tokenizer_path() -> str:
@@ -36,6 +44,64 @@ def text_encoder(definition: str):
     return Tokenizer.from_str(definition)
 
 
+def splits_at_spaces(definition: str) -> bool:
+    """Whether texts may be encoded part by part: split by GPT-2's pattern, changed in no other way, and without special
+    tokens that hold white space or could stand in a plain text."""
+    parts = json.loads(definition)
+    before = parts.get("pre_tokenizer") or {}
+    return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+            and not any(parts.get(key) for key in ("normalizer", "post_processor", "truncation", "padding"))
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) or PLAIN.fullmatch(t["content"])
+                        for t in parts["added_tokens"]))
+
+
+def byte_letters() -> dict[int, int]:
+    """How a byte-level vocabulary spells each byte: visible ones as themselves, others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in visible)}
+
+
+class PartEncoder:
+    """Token ids of whole texts, as bytes; each distinct part is encoded once for as long as it is remembered."""
+
+    def __init__(self, definition: str, id_bytes: int) -> None:
+        self._tokenizer, self._number = text_encoder(definition), {2: "H", 4: "I"}[id_bytes]
+        self._in_parts, self._model, self._letters = splits_at_spaces(definition), self._tokenizer.model, byte_letters()
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        if not self._in_parts:
+            return self._whole(text)
+        if len(self._known) > KNOWN_PARTS:
+            self._known = {}
+        if PLAIN.fullmatch(text):
+            return self._plain(text)
+        words = WORD.split(text)
+        for word in set(words).difference(self._known):
+            self._known[word] = self._plain(word) if PLAIN.fullmatch(word) else self._whole(word)
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _plain(self, text: str) -> bytes:
+        parts = PARTS.findall(text)
+        for part in set(parts).difference(self._known):
+            spelt = part.encode().decode("latin-1").translate(self._letters)
+            self._known[part] = self._packed([token.id for token in self._model.tokenize(spelt)])
+        return b"".join(map(self._known.__getitem__, parts))
+
+    def _whole(self, text: str) -> bytes:
+        encoded, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
+        return self._packed(encoded.ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._number}", *ids)
+
+
+@lru_cache(maxsize=2)
+def part_encoder(definition: str, id_bytes: int) -> PartEncoder:
+    """One encoder for all tasks of a Python worker, so later tasks find most parts known."""
+    return PartEncoder(definition, id_bytes)
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
                  end: int = END_OF_DOCUMENT, id_bytes: int = 4) -> DataFrame:
     """Cut every document's token ids, ``end`` last, into pieces of at most ``capacity`` tokens.
@@ -46,17 +112,17 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(definition)
+        encoder = part_encoder(definition, id_bytes)
         for batch in batches:
             for part in blocks.text_slices(batch, "text", SLICE_BYTES):
                 doc, piece, start, length, ids = [], [], [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    encoded, = encoder.encode_batch_fast([text or ""], add_special_tokens=False)  # without offsets
-                    tokens = np.array([*encoded.ids, end], f"<u{id_bytes}")
-                    cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
+                    tokens = encoder.encode(text or "") + end.to_bytes(id_bytes, "little")
+                    size = len(tokens) // id_bytes
+                    cuts = [0, *range((size - 1) % capacity + 1, size + 1, capacity)]
                     for k, (at, to) in enumerate(zip(cuts, cuts[1:])):
                         doc.append(doc_id), piece.append(k), start.append(at), length.append(to - at)
-                        ids.append(tokens[at:to].tobytes())
+                        ids.append(tokens[at * id_bytes : to * id_bytes])
                 yield pa.record_batch({
                     "doc_id": pa.array(doc, part.column("doc_id").type), "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
