@@ -185,6 +185,13 @@ def test_columns_hold_the_rows_without_building_them(monkeypatch, rows):
     assert [row for batch in workbooks._decode_all([uploads]) for row in zip(*(c.to_pylist() for c in batch.columns))] == expected
 
 
+def test_readings_are_handed_on_in_chunks(monkeypatch):
+    monkeypatch.setattr(workbooks, "CHUNK_ROWS", 3)
+    content = sheet({k: [0, "ABC1", 45481.0, 1.0] for k in range(7, 14)})
+    uploads = pa.record_batch({"file_id": ["f"], "content": pa.array([content], pa.binary())})
+    assert [len(batch) for batch in workbooks._decode_all([uploads])] == [3, 3, 1]
+
+
 def test_truth_values_are_no_numbers_or_times():
     header = "".join(f'<c r="{at}6" t="str"><v>{text}</v></c>' for at, text in zip("BCDE", HEADER[1:]))
     row = '<row r="7"><c r="B7" t="b"><v>1</v></c><c r="C7" t="b"><v>1</v></c><c r="D7" t="b"><v>1</v></c></row>'
