@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -134,6 +135,27 @@ def test_cut_repeats_matches_all_strings(docs, texts, monkeypatch, most_snippets
     assert rows_of(found) == expected_cuts(texts, 100)
 
 
+def test_cut_repeats_where_slices_of_a_long_text_meet(spark):
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))  # made-up texts
+    shared, before = noise(900), noise(repeats.SLICE_BYTES - 450)
+    long, short = (before + "0", "1" + noise(300_000)), (noise(5000) + "2", "3" + noise(50))
+    docs = spark.createDataFrame([(1, shared.join(long)), (2, shared.join(short))], "doc_id long, text string")
+    found = repeats.cut_repeats(docs).select("doc_id", "rest", F.size("cuts"))
+    assert rows_of(found) == [(1, "".join(long), 1), (2, "".join(short), 1)]
+
+
+def test_anchors_of_a_long_text_take_bounded_memory():
+    text = random.Random(6).randbytes(2 << 20).hex()  # made up
+    part = pa.record_batch({"row_key": pa.array([b"a"]), "text": pa.array([text])})
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in repeats._stretches(part, repeats.SPAN)) > 10_000
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_suffix_order():
     rng = random.Random(2)
     for _ in range(50):
