@@ -23,7 +23,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 128
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BLOCK_ROWS = 1024
 BLOCK_GRAMS = 4 << 20
 
